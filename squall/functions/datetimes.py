@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from squall.functions.numbers import _col
 
-STORM_TIMESTAMP_PATTERN = r"^([0-9]{2})-([A-Za-z]{3})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+STORM_TIMESTAMP_PATTERN = r"^([0-9]{2})-([A-Za-z]{3})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 # Month abbreviations of the date-time text and full month names, January first.
 MONTH_ABBREVIATIONS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]

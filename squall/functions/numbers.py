@@ -11,12 +11,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text accepted as a number: optional spaces, sign, digits, optional fraction.
-NUMBER_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)? *$"
+# Patterns end in \z, so a trailing line break is not ignored.
+NUMBER_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)? *\z"
 
 # Profiling patterns: an integer is a sign and digits; a float also allows a
 # fraction alone and an exponent. Values are judged exactly as written.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-FLOAT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+FLOAT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Decimal type numbers are parsed into: 18 integer digits and 9 fraction
 # digits, so that a billion multiplier still fits in decimal(38, 9).

@@ -95,7 +95,7 @@ def silver_select(whole_units: bool = False, extra: str = "") -> str:
     starts_with(EVENT_ID, '999') AS is_test_event{extra}"""
 
 
-MONTH_NAME_SQL = (
+MONTH_NAME_EXPR = (
     "['January','February','March','April','May','June','July','August','September',"
     "'October','November','December'][month(begin_date_time)]"
 )
@@ -115,7 +115,7 @@ def gold_select(scope: str = "states", extra: str = "") -> str:
     )
     return f"""
     event_id, state, {state_type} AS state_type, year,
-    CAST(month(begin_date_time) AS INTEGER) AS month, {MONTH_NAME_SQL} AS month_name,
+    CAST(month(begin_date_time) AS INTEGER) AS month, {MONTH_NAME_EXPR} AS month_name,
     event_type, cz_name, cz_fips, wfo,
     begin_date_time AS begin_datetime, end_date_time AS end_datetime,
     CAST({inj} AS BIGINT) AS injuries_total, CAST({dea} AS BIGINT) AS deaths_total,
