@@ -24,9 +24,6 @@ from squall.queries.reference_sql import (
 from squall.session import run_dir
 from squall.sources.tables import store
 
-YEAR_OF_FILE = clean.file_year("source_file")
-
-
 def _store_layer(df: DataFrame, spark: SparkSession, name: str, columns: list[str]) -> DataFrame:
     stored = store(df, f"{run_dir(spark, name)}/{name}", partition_by=["source_year"])
     return stored.select(*columns)
@@ -35,7 +32,7 @@ def _store_layer(df: DataFrame, spark: SparkSession, name: str, columns: list[st
 def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and type every raw row into the 25-column silver table, stored in full."""
     raw = inputs.raw(spark, data_dir)
-    silver = silver_rows(raw, carry=["source_file"]).withColumn("source_year", YEAR_OF_FILE).drop("source_file")
+    silver = silver_rows(raw, carry=["source_file"]).withColumn("source_year", clean.file_year("source_file")).drop("source_file")
     return _store_layer(silver, spark, "silver_storm_events", schemas.SILVER_COLUMNS)
 
 
@@ -49,7 +46,7 @@ def _gold_job(spark: SparkSession, data_dir: str, scope: str, name: str) -> Data
     raw = inputs.raw(spark, data_dir)
     silver = silver_rows(raw, carry=["source_file"])
     gold = gold_rows(silver, scope=scope, carry=["source_file"])
-    gold = gold.withColumn("source_year", YEAR_OF_FILE).drop("source_file")
+    gold = gold.withColumn("source_year", clean.file_year("source_file")).drop("source_file")
     return _store_layer(gold, spark, name, schemas.GOLD_COLUMNS)
 
 

@@ -6,6 +6,8 @@ storm-event defaults.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import types as T
 
 # The 51 columns of a yearly storm-event details file, in the order the raw
@@ -82,8 +84,20 @@ DEATH_USD = 1_000_000
 ACCEPTED_YEARS = [2022, 2023, 2024, 2025]
 
 
+_SIMPLE_TYPES = {
+    "string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(), "double": T.DoubleType(),
+    "boolean": T.BooleanType(), "timestamp": T.TimestampType(), "timestamp_ntz": T.TimestampNTZType(),
+    "binary": T.BinaryType(),
+}
+
+
 def _struct(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """A StructType from ``name type, ...`` text, without needing a Spark session."""
+    fields = []
+    for name, typ, precision, scale in re.findall(r"(\w+) (\w+)(?:\((\d+),(\d+)\))?", spec):
+        dtype = T.DecimalType(int(precision), int(scale)) if typ == "decimal" else _SIMPLE_TYPES[typ]
+        fields.append(T.StructField(name, dtype))
+    return T.StructType(fields)
 
 
 RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in RAW_COLUMNS])

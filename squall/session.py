@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,7 +17,6 @@ REQUIRED_SQL_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -32,12 +32,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for stored tables and checkpoints.
 
     It is the folder named by ``spark.checkpoint.dir`` (or set with
-    ``SparkContext.setCheckpointDir``); jobs never fall back to a local
-    temporary folder.
+    ``SparkContext.setCheckpointDir``). Only a session with a local master,
+    whose executors all run on this machine, gets a fresh temporary folder
+    when none is named; on a cluster a missing setting is an error.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
+    if not value and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="squall-"))
+        value = spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir or call SparkContext.setCheckpointDir"

@@ -12,13 +12,17 @@ def write_table(
     path: str,
     partition_by: list[str] | None = None,
     mode: str = "overwrite",
+    replace_partitions: bool = False,
 ) -> None:
     """Store ``df`` as Parquet at ``path``.
 
-    With ``partition_by`` and the session's dynamic partition-overwrite mode,
-    an overwrite replaces only the partitions present in ``df``.
+    An overwrite replaces the whole table, unless ``replace_partitions`` is
+    set: then only the partitions present in ``df`` are replaced and every
+    other partition is left as it is.
     """
     writer = df.write.mode(mode)
+    if replace_partitions:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
