@@ -99,16 +99,22 @@ def distinct_counts(df: DataFrame, columns: list[str] | None = None, skip_empty:
 
 
 def approx_distinct_counts(
-    df: DataFrame, columns: list[str] | None = None, rsd: float = 0.01, exact_below: int = 1000
+    df: DataFrame, columns: list[str] | None = None, lg_config_k: int = 14, exact_below: int = 1000
 ) -> DataFrame:
     """Estimated distinct non-null values per column from HyperLogLog sketches.
 
-    One pass computes a sketch per column. Columns whose estimate is below
+    One pass builds a sketch per column (``hll_sketch_agg``; with
+    ``lg_config_k=14`` the relative standard error is about 0.8%). Sketches
+    are merged from partial aggregates, so nothing but the fixed-size
+    sketches crosses the shuffle. Columns whose estimate is below
     ``exact_below`` are then counted exactly (few values, so the second pass
     is cheap), which makes small counts exact instead of merely close.
     """
     columns = columns or df.columns
-    aggs = [F.approx_count_distinct(F.col(c), rsd).alias(f"approx_distinct_{i}") for i, c in enumerate(columns)]
+    aggs = [
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c).cast("string"), lg_config_k)).alias(f"approx_distinct_{i}")
+        for i, c in enumerate(columns)
+    ]
     approx = _per_column(df.agg(*aggs), columns, {"approx_distinct": "double"})
     small = [r["column_name"] for r in approx.where(F.col("approx_distinct") < exact_below).collect()]
     if not small:
