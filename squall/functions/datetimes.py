@@ -24,24 +24,25 @@ MONTH_NAMES = [
 
 
 def _month_number(abbrev: Column) -> Column:
-    pairs = []
-    for i, name in enumerate(MONTH_ABBREVIATIONS, start=1):
-        pairs += [F.lit(name), F.lit(i)]
-    return F.try_element_at(F.create_map(*pairs), F.upper(abbrev))
+    """1 to 12 for a month abbreviation in any case, null otherwise."""
+    pos = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.upper(abbrev)).cast("int")
+    return F.when(pos > 0, pos)
 
 
 def parse_storm_timestamp(c: Column | str) -> Column:
     """``DD-MON-YY HH:MM:SS`` (month in any case, year 20YY) as timestamp_ntz;
-    null for other forms and impossible dates or times."""
+    null for other forms and impossible dates or times.
+
+    One full-match test fixes the layout, so the parts are taken by position.
+    """
     c = _col(c)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, STORM_TIMESTAMP_PATTERN, i).cast("int")
+    def part(start: int, length: int = 2) -> Column:
+        return F.substring(c, start, length).try_cast("int")
 
-    sec = part(6)
+    sec = part(17)
     ts = F.try_make_timestamp_ntz(
-        F.lit(2000) + part(3), _month_number(F.regexp_extract(c, STORM_TIMESTAMP_PATTERN, 2)),
-        part(1), part(4), part(5), sec,
+        F.lit(2000) + part(8), _month_number(F.substring(c, 4, 3)), part(1), part(11), part(14), sec
     )
     return F.when(c.rlike(STORM_TIMESTAMP_PATTERN) & (sec < 60), ts)
 
