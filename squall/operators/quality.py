@@ -108,10 +108,15 @@ def check_accepted_values(tables: dict[str, DataFrame], rules: list[Rule]) -> Da
 
 def check_relationships(child: DataFrame, parent: DataFrame, col: str = "event_id",
                         parent_col: str | None = None) -> DataFrame:
-    """Child rows whose non-null key matches no parent key (an anti join; the
-    planner broadcasts a small parent and splits skewed child partitions)."""
+    """Child rows whose non-null key matches no parent key.
+
+    Parent keys are made distinct first (repeated keys collapse inside each
+    scan task), so no parent key can fill a join partition; the anti join is
+    broadcast when the key set is small and otherwise shuffled, with skewed
+    child partitions split by adaptive execution.
+    """
     parent_col = parent_col or col
-    keys = parent.select(F.col(parent_col).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
+    keys = parent.select(F.col(parent_col).alias("_parent_key")).where(F.col("_parent_key").isNotNull()).distinct()
     return child.where(F.col(col).isNotNull()).join(keys, F.col(col) == F.col("_parent_key"), "left_anti")
 
 

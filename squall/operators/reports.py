@@ -264,9 +264,20 @@ def flag_slice_summary(gold: DataFrame) -> DataFrame:
 def top_risk_events(gold: DataFrame, n: int = 10) -> DataFrame:
     """The n distinct gold rows with the highest risk scores, for drill-through.
 
-    Identical repeated rows count once: they collapse in the partial
-    aggregate of each scan task before anything is shuffled.
+    Identical repeated rows count once. Every answer row has a score at least
+    the n-th largest distinct score (there is a distinct row for each distinct
+    score), so that threshold is found first from the score column alone, a
+    narrow shuffle of distinct scores, and only rows at or above it are
+    deduplicated and ranked.
     """
+    scored = gold.where(F.col("severity_risk_score").isNotNull())
+    top_scores = (
+        scored.select("severity_risk_score").distinct()
+        .orderBy(F.col("severity_risk_score").desc()).limit(int(n))
+    )
+    threshold = top_scores.agg(F.min("severity_risk_score")).first()[0]
+    if threshold is None:
+        return ranked(scored, [F.col("event_id")], n).select(*_TOP_RISK_COLUMNS)
     order = [
         F.col("severity_risk_score").desc(),
         F.col("event_id").asc_nulls_last(),
@@ -274,10 +285,12 @@ def top_risk_events(gold: DataFrame, n: int = 10) -> DataFrame:
     ]
     tiebreak = [F.col(c).asc_nulls_first() for c in gold.columns
                 if c not in ("severity_risk_score", "event_id", "begin_datetime")]
-    distinct = gold.where(F.col("severity_risk_score").isNotNull()).dropDuplicates()
-    out = ranked(distinct, order + tiebreak, n)
-    return out.select("rank", "event_id", "state", "event_type", "begin_datetime", "financial_impact_usd",
-                      "deaths_total", "injuries_total", "severity_risk_score")
+    candidates = scored.where(F.col("severity_risk_score") >= F.lit(threshold)).dropDuplicates()
+    return ranked(candidates, order + tiebreak, n).select(*_TOP_RISK_COLUMNS)
+
+
+_TOP_RISK_COLUMNS = ["rank", "event_id", "state", "event_type", "begin_datetime", "financial_impact_usd",
+                     "deaths_total", "injuries_total", "severity_risk_score"]
 
 
 def slice_events(
