@@ -4,7 +4,6 @@ rows and the place filter's drop list."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from squall import schemas
 from squall.operators import quality
