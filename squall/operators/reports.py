@@ -320,3 +320,42 @@ def slice_events(
             any_flag = any_flag | F.coalesce(F.col(f), F.lit(False))
         cond = cond & any_flag
     return gold.where(F.coalesce(cond, F.lit(False)))
+
+
+def casualty_by_type(gold: DataFrame) -> DataFrame:
+    """Injuries and deaths per event type, deadliest first (deaths, then
+    injuries, then type name); a null type is its own row."""
+    g = gold.groupBy("event_type").agg(
+        F.count(F.lit(1)).alias("event_count"),
+        F.sum("injuries_total").cast("bigint").alias("injuries_total"),
+        F.sum("deaths_total").cast("bigint").alias("deaths_total"),
+    )
+    order = [F.col("deaths_total").desc_nulls_last(), F.col("injuries_total").desc_nulls_last(),
+             F.col("event_type").asc_nulls_last()]
+    return ranked(g, order).select("rank", "event_type", "event_count", "injuries_total", "deaths_total")
+
+
+def episode_summary(silver: DataFrame) -> DataFrame:
+    """One row per episode: its events, the places and types it touched,
+    its time span, damage and casualties.
+
+    The place and type sets are bounded by their vocabularies, and every
+    aggregate is combined inside each scan task before the shuffle, so even
+    an episode with a very large share of the rows reaches the reducer as one
+    partial row per task.
+    """
+    zero = F.lit(0).cast("bigint")
+
+    def total(a: str, b: str) -> Column:
+        return F.sum(F.coalesce(F.col(a), zero) + F.coalesce(F.col(b), zero)).cast("bigint")
+
+    return silver.where(F.col("episode_id").isNotNull()).groupBy("episode_id").agg(
+        F.count(F.lit(1)).alias("event_count"),
+        F.array_sort(F.collect_set("state")).alias("states"),
+        F.array_sort(F.collect_set("event_type")).alias("event_types"),
+        F.min("begin_date_time").alias("first_begin"),
+        F.max("end_date_time").alias("last_end"),
+        F.sum(F.col("damage_property_usd") + F.col("damage_crops_usd")).cast("decimal(38,2)").alias("damage_usd"),
+        total("injuries_direct", "injuries_indirect").alias("injuries_total"),
+        total("deaths_direct", "deaths_indirect").alias("deaths_total"),
+    )

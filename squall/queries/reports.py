@@ -15,7 +15,7 @@ from squall.operators import reports as ops
 from squall.plans.layers import build_gold, silver_of
 from squall.queries import inputs
 from squall.queries.layers import LATEST_GOLD_SQL
-from squall.queries.reference_sql import WITH_GOLD
+from squall.queries.reference_sql import SILVER_CTE, WITH_GOLD
 
 
 def events_by_state(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -125,6 +125,16 @@ def top_risk_events(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
     return ops.top_risk_events(inputs.gold(spark, data_dir), n)
 
 
+def casualty_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which event types injure and kill the most people?"""
+    return ops.casualty_by_type(inputs.gold(spark, data_dir))
+
+
+def episode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Multi-event storms reported as one: events, places, types, span, damage and casualties per episode."""
+    return ops.episode_summary(inputs.silver(spark, data_dir))
+
+
 def dashboard_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ten dashboard answers in one result, one row per answer line.
 
@@ -269,3 +279,17 @@ TOP_RISK_EVENTS_SQL = WITH_GOLD + """SELECT * FROM (
     event_id, state, event_type, begin_datetime, financial_impact_usd, deaths_total, injuries_total,
     severity_risk_score
   FROM (SELECT DISTINCT * FROM gold WHERE severity_risk_score IS NOT NULL)) WHERE rank <= 10"""
+CASUALTY_BY_TYPE_SQL = WITH_GOLD + """SELECT CAST(row_number() OVER (ORDER BY deaths_total DESC NULLS LAST,
+    injuries_total DESC NULLS LAST, event_type ASC NULLS LAST) AS INTEGER) AS rank,
+  event_type, event_count, injuries_total, deaths_total
+FROM (SELECT event_type, count(*) AS event_count, sum(injuries_total) AS injuries_total,
+        sum(deaths_total) AS deaths_total FROM gold GROUP BY event_type)"""
+EPISODE_SUMMARY_SQL = f"""WITH {SILVER_CTE}
+SELECT episode_id, count(*) AS event_count,
+  list_sort(list(DISTINCT state) FILTER (WHERE state IS NOT NULL)) AS states,
+  list_sort(list(DISTINCT event_type) FILTER (WHERE event_type IS NOT NULL)) AS event_types,
+  min(begin_date_time) AS first_begin, max(end_date_time) AS last_end,
+  sum(damage_property_usd + damage_crops_usd) AS damage_usd,
+  sum(COALESCE(injuries_direct, 0) + COALESCE(injuries_indirect, 0)) AS injuries_total,
+  sum(COALESCE(deaths_direct, 0) + COALESCE(deaths_indirect, 0)) AS deaths_total
+FROM silver WHERE episode_id IS NOT NULL GROUP BY episode_id"""
