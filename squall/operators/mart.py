@@ -1,5 +1,5 @@
 """Silver-to-gold operators: the place filter, measures, flags, the typed gold
-contract, lookups and side tables.
+schema, lookups and side tables.
 
 The gold build is a filter and a projection over silver, so it runs in the
 same tasks as the scan with no exchange. The 50-state filter is an ``IN``
@@ -83,7 +83,7 @@ def is_flood(event_type: Column | str = "event_type") -> Column:
 
 
 def to_gold(silver: DataFrame, scope: str = "states", carry: list[str] | None = None) -> DataFrame:
-    """The 22-column gold rows of silver rows, in the typed gold contract.
+    """The 22-column gold rows of silver rows, in the typed gold schema.
 
     ``scope='states'`` keeps the 50 states and sets ``state_type`` to
     ``STATE``; ``scope='all'`` keeps every row and classes it as ``STATE`` or
@@ -126,7 +126,7 @@ def to_gold(silver: DataFrame, scope: str = "states", carry: list[str] | None =
 
 
 def apply_type_contract(df: DataFrame, schema=schemas.GOLD_SCHEMA) -> DataFrame:
-    """Select the contract's columns in order and cast each strictly to its type."""
+    """Select the schema's columns in order and cast each strictly to its type."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

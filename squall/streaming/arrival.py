@@ -75,7 +75,7 @@ class StopAfterBatches(Exception):
 
 
 def stored_stream_gold(spark: SparkSession, root: str) -> DataFrame:
-    """Gold rows appended by the stream so far, in the 22-column contract."""
+    """Gold rows appended by the stream so far, in the typed 22-column schema."""
     path = f"{root}/gold"
     if not table_exists(spark, path):
         return spark.createDataFrame([], schemas.GOLD_SCHEMA)
