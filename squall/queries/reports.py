@@ -16,6 +16,8 @@ from squall.plans.layers import build_gold, silver_of
 from squall.queries import inputs
 from squall.queries.layers import LATEST_GOLD_SQL
 from squall.queries.reference_sql import SILVER_CTE, WITH_GOLD
+from squall.session import run_dir
+from squall.sources.tables import store
 
 
 def events_by_state(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -141,10 +143,11 @@ def dashboard_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: ``question`` (1 to 10), ``label`` (what the row describes),
     ``item`` (the state, type, month, year or pair it is about) and the
     numbers ``value`` and ``extra`` (a second number where a question has
-    one, such as the previous year's count). Each answer is a small grouped
-    result, so the union stays small.
+    one, such as the previous year's count). Gold is built and stored once,
+    and the ten answers read only the stored columns they need; each answer
+    is a small grouped result, so the union stays small.
     """
-    gold = inputs.gold(spark, data_dir)
+    gold = store(inputs.gold(spark, data_dir), f"{run_dir(spark, 'dashboard_questions')}/gold_storm_events")
     dec = "decimal(38,2)"
 
     def part(q: int, label: str, df: DataFrame, item, value, extra=None) -> DataFrame:

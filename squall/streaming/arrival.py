@@ -10,6 +10,8 @@ output instead of adding to it, and every staged file lands exactly once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from squall import schemas
@@ -34,27 +36,27 @@ def arrival_stream(
     root: str,
     checkpoint: str,
     files_per_batch: int = 1,
-    max_batches: int | None = None,
+    after_batch: Callable[[int], None] | None = None,
 ) -> DataFrame:
     """Process every staged file in ``landing_dir`` not yet processed, then stop.
 
     Files are taken in modification order, ``files_per_batch`` at a time.
-    ``max_batches`` stops after that many micro-batches, as a stop in the
-    middle would; calling again with the same ``checkpoint`` resumes. Returns
-    the stored gold rows of all processed files.
+    ``after_batch`` is called with each batch id once the batch's tables are
+    written (for progress reporting); an error it raises stops the stream
+    before the batch is committed, and the next run with the same
+    ``checkpoint`` replays that batch. Returns the stored gold rows of all
+    processed files.
     """
     stream = (
         spark.readStream.schema(schemas.LANDING_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing_dir)
     )
-    done = {"batches": 0}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if max_batches is not None and done["batches"] >= max_batches:
-            raise StopAfterBatches()
         process_arrivals(batch, batch_id, root)
-        done["batches"] += 1
+        if after_batch is not None:
+            after_batch(batch_id)
 
     query = (
         stream.writeStream.foreachBatch(handle)
@@ -62,18 +64,10 @@ def arrival_stream(
         .trigger(availableNow=True)
         .start()
     )
-    try:
-        query.awaitTermination()
-    except Exception as exc:
-        if max_batches is None or "StopAfterBatches" not in str(exc):
-            raise
+    query.awaitTermination()
     return stored_stream_gold(spark, root)
 
 
-class StopAfterBatches(Exception):
-    """Raised inside a micro-batch to stop the stream after the requested batches."""
-
-
 def stored_stream_gold(spark: SparkSession, root: str) -> DataFrame:
     """Gold rows appended by the stream so far, in the typed 22-column schema."""
     path = f"{root}/gold"

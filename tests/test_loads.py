@@ -4,6 +4,7 @@ nor repeats a file."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from squall import schemas
@@ -70,8 +71,12 @@ def test_stream_restart_processes_each_file_once(spark, data_root, scratch):
     for p in [r[0] for r in landing.orderBy("modified_at").select("file_path").collect()]:
         landing.where(F.col("file_path") == p).coalesce(1).write.mode("append").parquet(landing_dir)
     tables, checkpoint = f"{scratch}/tables", f"{scratch}/checkpoint"
-    partial = arrival_stream(spark, landing_dir, tables, checkpoint, max_batches=1)
-    assert 0 < partial.count()
+
+    def stop_after_first(batch_id):
+        raise RuntimeError("stopped after writing a batch, before it was committed")
+
+    with pytest.raises(Exception, match="stopped after writing"):
+        arrival_stream(spark, landing_dir, tables, checkpoint, after_batch=stop_after_first)
     final = compare.rows_of_spark(arrival_stream(spark, landing_dir, tables, checkpoint))
     again = compare.rows_of_spark(arrival_stream(spark, landing_dir, tables, checkpoint))
     expected = compare.rows_of_spark(build_gold(build_silver(land_staged_files(landing))))
