@@ -13,6 +13,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from squall import schemas
 from squall.plans.layers import build_gold, build_silver
@@ -20,6 +22,15 @@ from squall.sources.staged import land_staged_files
 from squall.sources.tables import read_table, table_exists, write_table
 
 
+# Columns of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modificationTime", T.TimestampType()),
+    T.StructField("length", T.LongType()),
+    T.StructField("content", T.BinaryType()),
+])
+
+
 def process_arrivals(batch: DataFrame, batch_id: int, root: str) -> None:
     """Land one micro-batch of staged files and append its silver and gold rows."""
     landed = land_staged_files(batch)
@@ -37,21 +48,37 @@ def arrival_stream(
     checkpoint: str,
     files_per_batch: int = 1,
     after_batch: Callable[[int], None] | None = None,
+    source: str = "landing",
 ) -> DataFrame:
     """Process every staged file in ``landing_dir`` not yet processed, then stop.
 
-    Files are taken in modification order, ``files_per_batch`` at a time.
+    With ``source="landing"`` the folder receives landing rows as Parquet
+    files; with ``source="stage"`` it receives the CSV files themselves,
+    read with Spark's ``binaryFile`` source. Files are taken in modification
+    order, ``files_per_batch`` at a time.
     ``after_batch`` is called with each batch id once the batch's tables are
     written (for progress reporting); an error it raises stops the stream
     before the batch is committed, and the next run with the same
     ``checkpoint`` replays that batch. Returns the stored gold rows of all
     processed files.
     """
-    stream = (
-        spark.readStream.schema(schemas.LANDING_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+    if source == "landing":
+        stream = (
+            spark.readStream.schema(schemas.LANDING_SCHEMA)
+            .option("maxFilesPerTrigger", files_per_batch)
+            .parquet(landing_dir)
+        )
+    elif source == "stage":
+        stream = (
+            spark.readStream.format("binaryFile")
+            .schema(BINARY_FILE_SCHEMA)
+            .option("pathGlobFilter", "*.csv")
+            .option("maxFilesPerTrigger", files_per_batch)
+            .load(landing_dir)
+            .select(F.col("path").alias("file_path"), F.col("modificationTime").alias("modified_at"), "content")
+        )
+    else:
+        raise ValueError(f"source must be 'landing' or 'stage', not {source!r}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         process_arrivals(batch, batch_id, root)

@@ -11,7 +11,7 @@ from squall import schemas
 from squall.operators import clean
 from squall.plans import loads
 from squall.plans.layers import build_gold, build_silver, silver_of
-from squall.sources.staged import land_staged_files
+from squall.sources.staged import land_staged_files, read_stage
 from squall.streaming.arrival import arrival_stream
 from tests import compare
 
@@ -81,3 +81,17 @@ def test_stream_restart_processes_each_file_once(spark, data_root, scratch):
     again = compare.rows_of_spark(arrival_stream(spark, landing_dir, tables, checkpoint))
     expected = compare.rows_of_spark(build_gold(build_silver(land_staged_files(landing))))
     assert final == expected == again
+
+
+def test_stream_and_batch_read_a_stage_folder_of_csv_files(spark, data_root, scratch):
+    _, landing, _ = _inputs(spark, data_root)
+    stage = f"{scratch}/stage"
+    os.makedirs(stage)
+    for row in landing.orderBy("modified_at").collect():
+        with open(f"{stage}/{row['file_path'].split('/')[-1]}", "wb") as f:
+            f.write(row["content"])
+    expected = compare.rows_of_spark(build_gold(build_silver(land_staged_files(landing))))
+    batch = compare.rows_of_spark(build_gold(build_silver(land_staged_files(read_stage(spark, stage)))))
+    streamed = compare.rows_of_spark(
+        arrival_stream(spark, stage, f"{scratch}/tables", f"{scratch}/checkpoint", source="stage"))
+    assert batch == expected == streamed
