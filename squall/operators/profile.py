@@ -85,13 +85,37 @@ def duplicate_key_count(df: DataFrame, key: str) -> DataFrame:
     )
 
 
+# Values longer than this are compared by their SHA-256 digest when counting
+# distinct values, so long texts do not travel through the shuffle.
+DIGEST_ABOVE_CHARS = 64
+
+
+def _compact_key(value: Column) -> Column:
+    """The value itself when short, else a marked SHA-256 digest of it.
+
+    Short values and digests cannot meet: a digest key is 65 characters
+    (a marker and 64 hex digits) and only replaces values longer than 64.
+    """
+    digest = F.concat(F.lit("#"), F.sha2(value, 256))
+    return F.when(F.length(value) > DIGEST_ABOVE_CHARS, digest).otherwise(value)
+
+
 def distinct_counts(df: DataFrame, columns: list[str] | None = None, skip_empty: bool = False) -> DataFrame:
-    """Exact distinct non-null values per column (empty text too unless ``skip_empty``)."""
+    """Exact distinct non-null values per column (empty text too unless ``skip_empty``).
+
+    Long values are deduplicated by their SHA-256 digest, which changes the
+    count only on a digest collision.
+    """
     columns = columns or df.columns
     pairs = _pairs(df, columns).where(F.col("value").isNotNull())
     if skip_empty:
         pairs = pairs.where(F.col("value") != "")
-    found = pairs.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
+    found = (
+        pairs.select("column_name", _compact_key(F.col("value")).alias("value"))
+        .distinct()
+        .groupBy("column_name")
+        .agg(F.count(F.lit(1)).alias("distinct_count"))
+    )
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     return names.join(found, "column_name", "left").select(
         "column_name", F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count")
