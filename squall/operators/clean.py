@@ -152,3 +152,34 @@ def dedup_events(
 def exclude_test_events(df: DataFrame, flag: str = "is_test_event") -> DataFrame:
     """Rows whose test flag is false; flagged and unflagged-null rows are left out."""
     return df.where(F.col(flag) == F.lit(False))
+
+
+def ingest_metadata(raw: DataFrame, file_col: str = "source_file") -> DataFrame:
+    """Provenance of landed rows: ``source_year`` and ``source_stamp`` from the file name."""
+    return with_provenance(raw, file_col)
+
+
+def normalize_damage(
+    df: DataFrame, cols: list[str] | None = None, missing_as_zero: bool = True, whole_units: bool = False
+) -> DataFrame:
+    """Replace damage-token columns by their dollar amounts (``decimal(38,2)``)."""
+    cols = cols or schemas.DAMAGE_COLUMNS
+    return df.withColumns({c: damage_usd(c, missing_as_zero, whole_units) for c in cols})
+
+
+def parse_timestamps(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Replace ``DD-MON-YY HH:MM:SS`` columns by wall-clock ``timestamp_ntz`` values."""
+    cols = cols or schemas.DATETIME_COLUMNS
+    return df.withColumns({c: parse_storm_timestamp(c) for c in cols})
+
+
+def cast_counts(df: DataFrame, cols: list[str] | None = None, to_type: str = "bigint") -> DataFrame:
+    """Replace count columns by whole numbers (rounded half away from zero); bad input is null."""
+    cols = cols or schemas.COUNT_COLUMNS
+    return df.withColumns({c: parse_whole_number(c, to_type) for c in cols})
+
+
+def cast_coordinates(df: DataFrame, cols: list[str] | None = None, whole_units: bool = False) -> DataFrame:
+    """Replace latitude and longitude columns by ``decimal(9,6)`` values."""
+    cols = cols or schemas.COORDINATE_COLUMNS
+    return df.withColumns({c: cast_coordinate(c, whole_units) for c in cols})

@@ -220,3 +220,21 @@ def normalize_timezone(silver: DataFrame) -> DataFrame:
         to_utc("begin_date_time", offset).alias("begin_utc"),
         to_utc("end_date_time", offset).alias("end_utc"),
     )
+
+
+def flag_event_families(df: DataFrame, type_col: str = "event_type") -> DataFrame:
+    """Add ``is_tornado`` and ``is_flood``; a null type gives null flags."""
+    return df.withColumns({"is_tornado": is_tornado(type_col), "is_flood": is_flood(type_col)})
+
+
+def calendar_parts(df: DataFrame, ts: str = "begin_date_time") -> DataFrame:
+    """Add ``month`` and its full English ``month_name`` from a timestamp."""
+    return df.withColumns({"month": F.month(ts), "month_name": month_name(ts)})
+
+
+def casualty_totals(df: DataFrame) -> DataFrame:
+    """Add ``injuries_total`` and ``deaths_total``, direct plus indirect, null counting 0."""
+    return df.withColumns({
+        "injuries_total": casualty_total("injuries_direct", "injuries_indirect"),
+        "deaths_total": casualty_total("deaths_direct", "deaths_indirect"),
+    })

@@ -316,3 +316,8 @@ def begin_month_profile(df: DataFrame, col: str = "BEGIN_DATE_TIME") -> DataFram
     counts = months.groupBy("month").agg(F.count(F.lit(1)).alias("row_count"))
     return counts.select("month", month_name(F.make_timestamp_ntz(F.lit(2000), "month", F.lit(1), F.lit(0), F.lit(0),
                                                                   F.lit(0))).alias("month_name"), "row_count")
+
+
+def template_narratives(df: DataFrame, col: str = "EVENT_NARRATIVE", min_repeats: int = 10) -> DataFrame:
+    """Narratives repeated as boilerplate in at least ``min_repeats`` rows; rows are not removed."""
+    return template_texts(df, col, min_repeats)

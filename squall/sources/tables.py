@@ -50,3 +50,8 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     except AnalysisException:
         return False
     return True
+
+
+def materialize_layer(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Store a layer as a rebuilt Parquet table and return the stored table."""
+    return store(df, path, partition_by)

@@ -147,3 +147,21 @@ def test_silver_keeps_every_row(spark):
     silver = build_silver(raw)
     assert silver.count() == 4
     assert silver.columns == schemas.SILVER_COLUMNS
+
+
+def test_dataframe_operators_by_name(spark):
+    from squall.operators import clean, mart
+
+    raw = _raw(spark, [{"DAMAGE_PROPERTY": "2.50K", "INJURIES_DIRECT": "2.5", "BEGIN_LAT": "35.1234567",
+                        "source_file": "StormEvents_details-ftp_v1.0_d2022_c20240716.csv"}])
+    df = clean.cast_coordinates(clean.cast_counts(clean.parse_timestamps(clean.normalize_damage(raw))))
+    row = df.first()
+    assert row["DAMAGE_PROPERTY"] == Decimal("2500.00")
+    assert row["INJURIES_DIRECT"] == 3
+    assert row["BEGIN_LAT"] == Decimal("35.123457")
+    assert row["BEGIN_DATE_TIME"] == dt.datetime(2022, 2, 20, 21, 18)
+    meta = clean.ingest_metadata(raw).first()
+    assert (meta["source_year"], meta["source_stamp"]) == (2022, "20240716")
+    silver = build_silver(raw)
+    extra = mart.casualty_totals(mart.calendar_parts(mart.flag_event_families(silver))).first()
+    assert (extra["month"], extra["month_name"], extra["is_tornado"], extra["injuries_total"]) == (2, "February", False, 3)
