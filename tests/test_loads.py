@@ -48,6 +48,16 @@ def test_incremental_rerun_after_stop(spark, data_root, scratch):
     assert after == expected
 
 
+def test_incremental_rerun_after_stop_in_start_state(spark, data_root, scratch):
+    storm, landing, _ = _inputs(spark, data_root)
+    root = f"{scratch}/inc"
+    # A stop after raw of the start state was written, before its silver and gold.
+    loads.write_table(loads._raw_columns(loads.with_file_year(storm)), f"{root}/raw", loads.RAW_PARTITIONS)
+    after = compare.rows_of_spark(loads.incremental_year_load(storm, landing, root))
+    expected = compare.rows_of_spark(loads.incremental_year_load(storm, landing, f"{scratch}/clean"))
+    assert after == expected
+
+
 def test_merge_is_newest_version_and_idempotent(spark, data_root, scratch):
     storm, landing, _ = _inputs(spark, data_root)
     first = compare.rows_of_spark(loads.merge_revised_events(storm, landing, scratch))
