@@ -6,7 +6,7 @@ shuffles and runs in the scan's own tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall import schemas
@@ -75,8 +75,22 @@ def cast_coordinate(c: Column | str, whole_units: bool = False) -> Column:
     return num.try_cast("decimal(9,6)")
 
 
+# Built silver expressions, per Spark application and option set. Building
+# them takes a few thousand calls into the JVM; the expressions are immutable,
+# so one application reuses them for every silver build.
+_SILVER_EXPRESSIONS: dict[tuple[str, bool, bool], list[Column]] = {}
+
+
 def silver_columns(whole_units: bool = False, missing_damage_as_zero: bool = True) -> list[Column]:
     """The 25 typed silver columns as expressions over the raw columns."""
+    spark = SparkSession.getActiveSession()
+    key = (spark.sparkContext.applicationId if spark else "", whole_units, missing_damage_as_zero)
+    if key not in _SILVER_EXPRESSIONS:
+        _SILVER_EXPRESSIONS[key] = _build_silver_columns(whole_units, missing_damage_as_zero)
+    return list(_SILVER_EXPRESSIONS[key])
+
+
+def _build_silver_columns(whole_units: bool, missing_damage_as_zero: bool) -> list[Column]:
     c = F.col
     return [
         c("EVENT_ID").alias("event_id"),

@@ -9,7 +9,7 @@ reader when gold is built from a stored silver table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall import schemas
@@ -82,22 +82,23 @@ def is_flood(event_type: Column | str = "event_type") -> Column:
     return c.isin(schemas.FLOOD_TYPES)
 
 
-def to_gold(silver: DataFrame, scope: str = "states", carry: list[str] | None = None) -> DataFrame:
-    """The 22-column gold rows of silver rows, in the typed gold schema.
+# Built gold expressions (state filter and projection) per Spark application
+# and scope; the expressions are immutable and reused by every gold build.
+_GOLD_EXPRESSIONS: dict[tuple[str, str], tuple[Column | None, list[Column]]] = {}
 
-    ``scope='states'`` keeps the 50 states and sets ``state_type`` to
-    ``STATE``; ``scope='all'`` keeps every row and classes it as ``STATE`` or
-    ``MARINE``. ``carry`` names extra silver columns kept at the end.
-    """
-    if scope not in ("states", "all"):
-        raise ValueError(f"scope must be 'states' or 'all', not {scope!r}")
-    df = keep_us_states(silver) if scope == "states" else silver
+
+def _gold_expressions(scope: str) -> tuple[Column | None, list[Column]]:
+    spark = SparkSession.getActiveSession()
+    key = (spark.sparkContext.applicationId if spark else "", scope)
+    if key in _GOLD_EXPRESSIONS:
+        return _GOLD_EXPRESSIONS[key]
+    keep = F.col("state").isin(schemas.US_STATES) if scope == "states" else None
     state_type = F.lit("STATE") if scope == "states" else classify_state_type("state")
     c = F.col
     inj = casualty_total("injuries_direct", "injuries_indirect")
     deaths = casualty_total("deaths_direct", "deaths_indirect")
     prop, crop = c("damage_property_usd"), c("damage_crops_usd")
-    gold = df.select(
+    columns = [
         c("event_id"),
         c("state"),
         state_type.alias("state_type"),
@@ -120,9 +121,23 @@ def to_gold(silver: DataFrame, scope: str = "states", carry: list[str] | None =
         is_tornado().alias("is_tornado"),
         is_flood().alias("is_flood"),
         c("is_test_event"),
-        *[c(x) for x in (carry or [])],
-    )
-    return gold
+    ]
+    _GOLD_EXPRESSIONS[key] = (keep, columns)
+    return keep, columns
+
+
+def to_gold(silver: DataFrame, scope: str = "states", carry: list[str] | None = None) -> DataFrame:
+    """The 22-column gold rows of silver rows, in the typed gold schema.
+
+    ``scope='states'`` keeps the 50 states and sets ``state_type`` to
+    ``STATE``; ``scope='all'`` keeps every row and classes it as ``STATE`` or
+    ``MARINE``. ``carry`` names extra silver columns kept at the end.
+    """
+    if scope not in ("states", "all"):
+        raise ValueError(f"scope must be 'states' or 'all', not {scope!r}")
+    keep, columns = _gold_expressions(scope)
+    df = silver.where(keep) if keep is not None else silver
+    return df.select(*columns, *[F.col(x) for x in (carry or [])])
 
 
 def apply_type_contract(df: DataFrame, schema=schemas.GOLD_SCHEMA) -> DataFrame:
