@@ -67,6 +67,19 @@ def test_merge_is_newest_version_and_idempotent(spark, data_root, scratch):
     assert first == second == compare.rows_of_spark(clean.dedup_events(everything))
 
 
+def test_merge_rerun_after_stop_before_commit(spark, data_root, scratch):
+    storm, landing, _ = _inputs(spark, data_root)
+    first = compare.rows_of_spark(loads.merge_revised_events(storm, landing, scratch))
+    table = f"{scratch}/current_events"
+    # A stop after the next version's rows were written, before it was logged.
+    partial = loads.read_table(spark, f"{table}/version=0").limit(3)
+    loads.write_table(partial, f"{table}/version=1")
+    assert loads.current_version(spark, table) == 0
+    second = compare.rows_of_spark(loads.merge_revised_events(storm, landing, scratch))
+    assert second == first
+    assert loads.current_version(spark, table) == 1
+
+
 def test_dedup_keeps_newest_stamp(spark):
     rows = [("1", "a_d2024_c20250401.csv", "20250401", "old"), ("1", "a_d2024_c20251218.csv", "20251218", "new"),
             ("1", "a_d2024_c20251218.csv", "20251218", "new"), ("2", "b.csv", None, "only"), (None, "c", "1", "x")]
