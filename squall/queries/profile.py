@@ -35,6 +35,13 @@ def profile_raw_year(spark: SparkSession, data_dir: str, year: int = 2022) -> Da
         )
 
     shape = ops.table_shape(year_rows)
+    dates = ops.date_profile(year_rows, schemas.DATETIME_COLUMNS).select(
+        "column_name",
+        F.inline(F.array(*[
+            F.struct(F.lit(item).alias("item"), F.col(item).cast("string").alias("value"))
+            for item in ("earliest", "latest", "invalid_count")
+        ])),
+    )
     dup = ops.duplicate_key_count(year_rows, "EVENT_ID")
     parts = [
         part("shape", shape, None, F.lit("row_count"), F.col("row_count")),
@@ -47,12 +54,7 @@ def profile_raw_year(spark: SparkSession, data_dir: str, year: int = 2022) -> Da
              F.col("event_type"), F.col("row_count")),
         part("damage_tokens", ops.top_values(year_rows, schemas.DAMAGE_COLUMNS, 20), F.col("column_name"),
              F.col("token"), F.col("token_count")),
-        part("dates", ops.date_profile(year_rows, schemas.DATETIME_COLUMNS), F.col("column_name"),
-             F.lit("earliest"), F.col("earliest")),
-        part("dates", ops.date_profile(year_rows, schemas.DATETIME_COLUMNS), F.col("column_name"),
-             F.lit("latest"), F.col("latest")),
-        part("dates", ops.date_profile(year_rows, schemas.DATETIME_COLUMNS), F.col("column_name"),
-             F.lit("invalid_count"), F.col("invalid_count")),
+        part("dates", dates, F.col("column_name"), F.col("item"), F.col("value")),
         part("begin_month", ops.begin_month_profile(year_rows), F.lit("BEGIN_DATE_TIME"), F.col("month_name"),
              F.col("row_count")),
     ]
