@@ -81,10 +81,16 @@ def cast_coordinate(c: Column | str, whole_units: bool = False) -> Column:
 _SILVER_EXPRESSIONS: dict[tuple[str, bool, bool], list[Column]] = {}
 
 
-def silver_columns(whole_units: bool = False, missing_damage_as_zero: bool = True) -> list[Column]:
-    """The 25 typed silver columns as expressions over the raw columns."""
-    spark = SparkSession.getActiveSession()
-    key = (spark.sparkContext.applicationId if spark else "", whole_units, missing_damage_as_zero)
+def silver_columns(
+    whole_units: bool = False, missing_damage_as_zero: bool = True, spark: SparkSession | None = None
+) -> list[Column]:
+    """The 25 typed silver columns as expressions over the raw columns.
+
+    With ``spark`` given, the expressions are built once per application.
+    """
+    if spark is None:
+        return _build_silver_columns(whole_units, missing_damage_as_zero)
+    key = (spark.sparkContext.applicationId, whole_units, missing_damage_as_zero)
     if key not in _SILVER_EXPRESSIONS:
         _SILVER_EXPRESSIONS[key] = _build_silver_columns(whole_units, missing_damage_as_zero)
     return list(_SILVER_EXPRESSIONS[key])
@@ -133,7 +139,7 @@ def clean_events(
     the 25 silver columns.
     """
     extra = [F.col(x) for x in (carry or [])]
-    return raw.select(*silver_columns(whole_units, missing_damage_as_zero), *extra)
+    return raw.select(*silver_columns(whole_units, missing_damage_as_zero, raw.sparkSession), *extra)
 
 
 def dedup_events(

@@ -87,9 +87,8 @@ def is_flood(event_type: Column | str = "event_type") -> Column:
 _GOLD_EXPRESSIONS: dict[tuple[str, str], tuple[Column | None, list[Column]]] = {}
 
 
-def _gold_expressions(scope: str) -> tuple[Column | None, list[Column]]:
-    spark = SparkSession.getActiveSession()
-    key = (spark.sparkContext.applicationId if spark else "", scope)
+def _gold_expressions(spark: SparkSession, scope: str) -> tuple[Column | None, list[Column]]:
+    key = (spark.sparkContext.applicationId, scope)
     if key in _GOLD_EXPRESSIONS:
         return _GOLD_EXPRESSIONS[key]
     keep = F.col("state").isin(schemas.US_STATES) if scope == "states" else None
@@ -135,7 +134,7 @@ def to_gold(silver: DataFrame, scope: str = "states", carry: list[str] | None =
     """
     if scope not in ("states", "all"):
         raise ValueError(f"scope must be 'states' or 'all', not {scope!r}")
-    keep, columns = _gold_expressions(scope)
+    keep, columns = _gold_expressions(silver.sparkSession, scope)
     df = silver.where(keep) if keep is not None else silver
     return df.select(*columns, *[F.col(x) for x in (carry or [])])
 
