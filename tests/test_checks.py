@@ -18,6 +18,7 @@ RULES = [
 
 
 def test_each_check_fails_on_its_bad_row(spark):
+    # Made-up rows, each built to break one rule.
     silver = spark.createDataFrame(
         [("1", 2022), ("1", 2022), (None, 2026), ("3", None)], "event_id string, year int")
     gold = spark.createDataFrame([("1", 7), ("9", 13)], "event_id string, month int")

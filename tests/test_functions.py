@@ -102,6 +102,7 @@ def test_coordinates_and_test_ids(spark):
 
 
 def _raw(spark, rows):
+    # Event rows made up for the test; unspecified columns are null.
     cols = schemas.RAW_COLUMNS
     data = []
     for r in rows:

@@ -81,6 +81,7 @@ def test_merge_rerun_after_stop_before_commit(spark, data_root, scratch):
 
 
 def test_dedup_keeps_newest_stamp(spark):
+    # Versions of made-up events.
     rows = [("1", "a_d2024_c20250401.csv", "20250401", "old"), ("1", "a_d2024_c20251218.csv", "20251218", "new"),
             ("1", "a_d2024_c20251218.csv", "20251218", "new"), ("2", "b.csv", None, "only"), (None, "c", "1", "x")]
     df = spark.createDataFrame(rows, "event_id string, source_file string, source_stamp string, v string")

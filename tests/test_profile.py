@@ -41,6 +41,7 @@ def test_template_texts_counts_exact_repeats(spark):
 
 
 def test_duplicate_key_count_and_value_counts(spark):
+    # Made-up ids, some repeated.
     df = spark.createDataFrame([("1",), ("1",), ("1",), ("2",), ("3",), ("3",)], "EVENT_ID string")
     row = profile.duplicate_key_count(df, "EVENT_ID").first()
     assert (row["duplicate_rows"], row["distinct_ids"], row["ids_repeated"]) == (3, 3, 2)
