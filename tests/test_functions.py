@@ -166,3 +166,19 @@ def test_dataframe_operators_by_name(spark):
     silver = build_silver(raw)
     extra = mart.casualty_totals(mart.calendar_parts(mart.flag_event_families(silver))).first()
     assert (extra["month"], extra["month_name"], extra["is_tornado"], extra["injuries_total"]) == (2, "February", False, 3)
+
+
+def test_union_prune_and_type_contract(spark):
+    from squall.operators import clean, mart
+
+    a = _raw(spark, [{"EVENT_ID": "1", "source_file": "x_d2022_c20240716.csv"}])
+    b = _raw(spark, [{"EVENT_ID": "1", "source_file": "x_d2023_c20250120.csv"}, {"EVENT_ID": "2"}])
+    both = clean.union_years(a, b)
+    assert both.count() == 3
+    kept = clean.drop_junk_columns(both)
+    assert kept.columns == schemas.KEPT_COLUMNS and kept.count() == 3
+    gold = to_gold(build_silver(both)).withColumn("month", F.col("month").cast("bigint"))
+    typed = mart.apply_type_contract(gold)
+    assert typed.schema.simpleString() == schemas.GOLD_SCHEMA.simpleString()
+    zones = spark.createDataFrame([("LAKE ERIE",), ("GUAM",), (None,)], "state string")
+    assert [r[0] for r in zones.select(mart.classify_state_type("state")).collect()] == ["MARINE", "STATE", "STATE"]
