@@ -10,6 +10,8 @@ from squall import schemas
 from squall.operators import profile as ops
 from squall.plans.layers import build_gold, build_silver
 from squall.queries import inputs
+from squall.session import run_dir
+from squall.sources.tables import store
 from squall.queries.reference_sql import (
     GOLD_ALL_CTE, MONTH_NAME_EXPR, WITH_GOLD, amount, damage, num, sql_list, ts, unit, whole,
 )
@@ -164,8 +166,13 @@ def begin_month_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation figures of silver, gold and all-areas gold."""
-    silver = build_silver(inputs.raw(spark, data_dir))
+    """Validation figures of silver, gold and all-areas gold.
+
+    Silver is stored once; both gold variants are derived from the stored
+    table, so the raw text is parsed a single time.
+    """
+    silver = store(build_silver(inputs.raw(spark, data_dir)),
+                   f"{run_dir(spark, 'layer_summary')}/silver_storm_events")
     layers = [
         ("silver", silver.withColumn("financial_impact_usd", F.lit(None).cast("decimal(18,2)"))
          .withColumn("severity_risk_score", F.lit(None).cast("decimal(18,2)"))),
