@@ -32,3 +32,24 @@ def test_state_filter_reaches_the_scan(spark, data_root):
     assert "PushedFilters: [In(STATE" in plan
     assert "partial_sum" in plan
     assert "TakeOrderedAndProject" in plan
+
+
+def test_key_aggregates_combine_before_the_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    from squall.operators import clean, quality
+
+    # Made-up versions: one id repeated many times, as a landed-twice file would.
+    df = spark.range(0, 5000).select(
+        F.when(F.col("id") % 2 == 0, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("event_id"),
+        F.lit("f_d2024_c20250401.csv").alias("source_file"),
+        F.lit("20250401").alias("source_stamp"),
+        F.col("id").alias("v"),
+    )
+    dedup_plan = _plan(clean.dedup_events(df))
+    assert "partial_max" in dedup_plan
+    assert dedup_plan.index("partial_max") > dedup_plan.index("Exchange")
+    rules = [quality.Rule(1, "m", "event_id", "unique")]
+    unique_plan = _plan(quality.check_unique({"m": df}, rules))
+    assert "partial_count" in unique_plan
+    assert clean.dedup_events(df).count() == 2501
