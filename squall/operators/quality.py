@@ -3,10 +3,9 @@
 The checks are declared as rows of a rules table (rule id, model, column,
 test, accepted values, referenced model and column). The rules table is
 configuration of a few dozen rows; it is read once on the driver and turned
-into expressions, so each checked table is scanned once per kind of check:
-all not-null and accepted-value rules of a table share one pass, each
-uniqueness rule is one grouped aggregate (partial counts before the
-shuffle) and each relationship rule is one anti join.
+into expressions. In the report, all not-null and accepted-value rules of a
+table share one pass, each uniqueness rule is one grouped aggregate (partial
+counts before the shuffle) and each relationship rule is one anti join.
 """
 
 from __future__ import annotations
@@ -131,14 +130,29 @@ def quality_report(tables: dict[str, DataFrame], rules: list[Rule]) -> DataFrame
     spark = next(iter(tables.values())).sparkSession
     parts = []
     for model, df in tables.items():
-        mine = [r for r in rules if r.test == "not_null" and r.model == model]
-        if mine:
-            counts = df.agg(*[F.count_if(F.col(r.column_name).isNull()).alias(f"r{r.rule_id}") for r in mine])
-            items = [F.struct(F.lit(r.rule_id).cast("bigint").alias("rule_id"),
-                              F.col(f"r{r.rule_id}").cast("bigint").alias("failures")) for r in mine]
-            parts.append(counts.select(F.inline(F.array(*items))))
+        nulls = [r for r in rules if r.test == "not_null" and r.model == model]
+        sets = [r for r in rules if r.test == "accepted_values" and r.model == model]
+        if not nulls and not sets:
+            continue
+        # One pass per table for both row-level kinds: every failing cell
+        # becomes (rule, value); not-null rules count rows, accepted-value
+        # rules count distinct values.
+        items = [F.struct(F.lit(r.rule_id).cast("bigint").alias("rule_id"),
+                          F.lit(None).cast("string").alias("value"),
+                          F.col(r.column_name).isNull().alias("_bad")) for r in nulls]
+        for r in sets:
+            v = value_text(F.col(r.column_name))
+            items.append(F.struct(F.lit(r.rule_id).cast("bigint").alias("rule_id"), v.alias("value"),
+                                  (v.isNotNull() & ~v.isin(list(r.accepted_values or ()))).alias("_bad")))
+        bad = df.select(F.inline(F.array(*items))).where("_bad")
+        null_ids = [r.rule_id for r in nulls]
+        counted = bad.groupBy("rule_id").agg(F.count(F.lit(1)).alias("_rows"),
+                                            F.count_distinct("value").alias("_values"))
+        parts.append(counted.select(
+            "rule_id",
+            F.when(F.col("rule_id").isin(null_ids), F.col("_rows")).otherwise(F.col("_values")).alias("failures"),
+        ))
     parts.append(check_unique(tables, rules).groupBy("rule_id").agg(F.count(F.lit(1)).alias("failures")))
-    parts.append(check_accepted_values(tables, rules).groupBy("rule_id").agg(F.count(F.lit(1)).alias("failures")))
     for r in rules:
         if r.test == "relationships" and r.model in tables and r.ref_model in tables:
             missing = check_relationships(tables[r.model], tables[r.ref_model], r.column_name, r.ref_column)
