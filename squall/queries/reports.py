@@ -123,8 +123,13 @@ def flag_slice_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_risk_events(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The single events with the highest risk scores."""
-    return ops.top_risk_events(inputs.gold(spark, data_dir), n)
+    """The single events with the highest risk scores.
+
+    The ranking makes two passes over gold (the score threshold, then the
+    rows above it), so gold is stored once and both passes read it.
+    """
+    gold = store(inputs.gold(spark, data_dir), f"{run_dir(spark, 'top_risk_events')}/gold_storm_events")
+    return ops.top_risk_events(gold, n)
 
 
 def casualty_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
