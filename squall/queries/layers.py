@@ -32,7 +32,8 @@ def _store_layer(df: DataFrame, spark: SparkSession, name: str, columns: list[st
 def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and type every raw row into the 25-column silver table, stored in full."""
     raw = inputs.raw(spark, data_dir)
-    silver = silver_rows(raw, carry=["source_file"]).withColumn("source_year", clean.file_year("source_file")).drop("source_file")
+    silver = silver_rows(raw, carry=["source_file"])
+    silver = silver.withColumn("source_year", clean.file_year("source_file")).drop("source_file")
     return _store_layer(silver, spark, "silver_storm_events", schemas.SILVER_COLUMNS)
 
 
@@ -147,9 +148,10 @@ BUILD_GOLD_SQL = WITH_GOLD + "SELECT * FROM gold"
 BUILD_GOLD_ALL_AREAS_SQL = f"WITH {SILVER_CTE},\n{GOLD_ALL_CTE}\nSELECT * FROM gold_all"
 BRONZE_YEAR_VIEW_SQL = "SELECT * FROM storm_details WHERE contains(source_file, '_d2024_')"
 
+_WITH_STAMP = ", source_file, NULLIF(regexp_extract(source_file, '_c([0-9]{8})', 1), '') AS source_stamp"
 DEDUP_EVENTS_SQL = f"""
 WITH silver_v AS (
-  SELECT {silver_select(extra=", source_file, NULLIF(regexp_extract(source_file, '_c([0-9]{8})', 1), '') AS source_stamp")}
+  SELECT {silver_select(extra=_WITH_STAMP)}
   FROM storm_details WHERE EVENT_ID IS NOT NULL)
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY source_stamp DESC NULLS LAST,
@@ -158,7 +160,7 @@ SELECT * EXCLUDE (rn) FROM (
 """
 LATEST_GOLD_SQL = f"""
 WITH silver_v AS (
-  SELECT {silver_select(extra=", source_file, NULLIF(regexp_extract(source_file, '_c([0-9]{8})', 1), '') AS source_stamp")}
+  SELECT {silver_select(extra=_WITH_STAMP)}
   FROM storm_details WHERE EVENT_ID IS NOT NULL),
 latest AS (
   SELECT * EXCLUDE (rn) FROM (

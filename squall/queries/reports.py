@@ -196,7 +196,8 @@ def _top(measure: str, key: str, n: int | None, select: str) -> str:
 
 
 EVENTS_BY_STATE_SQL = WITH_GOLD + _top(
-    "event_count", "state", 10, "state, event_count FROM (SELECT state, count(*) AS event_count FROM gold GROUP BY state)")
+    "event_count", "state", 10,
+    "state, event_count FROM (SELECT state, count(*) AS event_count FROM gold GROUP BY state)")
 EVENTS_BY_TYPE_SQL = WITH_GOLD + _top(
     "event_count", "event_type", None,
     "event_type, event_count FROM (SELECT event_type, count(*) AS event_count FROM gold GROUP BY event_type)")
@@ -260,7 +261,8 @@ FROM (SELECT state, {total},
 STATE_RISK_LEVELS_SQL = _tiers("severity_risk_score", "total_risk_score", "normalized_risk", "risk_level")
 STATE_DAMAGE_TIERS_SQL = _tiers("damage_property_usd", "total_property_damage_usd", "normalized_damage",
                                 "damage_tier")
-DRILLDOWN_SQL = WITH_GOLD + """SELECT CAST(grouping(state) + grouping(event_type) + grouping(month) AS INTEGER) AS level,
+DRILLDOWN_SQL = WITH_GOLD + """SELECT
+  CAST(grouping(state) + grouping(event_type) + grouping(month) AS INTEGER) AS level,
   state, event_type, month, count(*) AS event_count, sum(financial_impact_usd) AS financial_impact_usd
 FROM gold GROUP BY ROLLUP (state, event_type, month)"""
 REGION_ROLLUP_SQL = WITH_GOLD + """SELECT CAST(grouping(d.state_region) + grouping(g.state) AS INTEGER) AS level,

@@ -165,7 +165,8 @@ def test_dataframe_operators_by_name(spark):
     assert (meta["source_year"], meta["source_stamp"]) == (2022, "20240716")
     silver = build_silver(raw)
     extra = mart.casualty_totals(mart.calendar_parts(mart.flag_event_families(silver))).first()
-    assert (extra["month"], extra["month_name"], extra["is_tornado"], extra["injuries_total"]) == (2, "February", False, 3)
+    got = (extra["month"], extra["month_name"], extra["is_tornado"], extra["injuries_total"])
+    assert got == (2, "February", False, 3)
 
 
 def test_union_prune_and_type_contract(spark):

@@ -36,7 +36,8 @@ def test_template_texts_counts_exact_repeats(spark):
     rows = [("Storm moved east.",)] * 12 + [("storm moved east.",)] * 12 + [("Once.",), (None,)] + \
         [("Two\\nlines ",)] * 10
     df = spark.createDataFrame(rows, "EVENT_NARRATIVE string")
-    got = sorted((r["narrative"], r["repeat_count"]) for r in profile.template_texts(df, "EVENT_NARRATIVE", 10).collect())
+    found = profile.template_texts(df, "EVENT_NARRATIVE", 10).collect()
+    got = sorted((r["narrative"], r["repeat_count"]) for r in found)
     assert got == [("Storm moved east.", 12), ("Two\\nlines ", 10), ("storm moved east.", 12)]
 
 
