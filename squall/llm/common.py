@@ -9,7 +9,7 @@ from squall.session import configure, run_dir
 
 # Arrow batches sent to Python are cut at this size, so a batch of very long
 # texts takes no more memory than a batch of short ones.
-ARROW_BATCH_BYTES = 16 << 20
+ARROW_BATCH_BYTES = 4 << 20
 
 # Words are runs of characters other than the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"

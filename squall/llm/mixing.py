@@ -239,8 +239,9 @@ def _runs(text: str, size: int, spans: list[dict]) -> list[str]:
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        columns = [batch.column(c).to_pylist() for c in ("text", "size", "spans")]
-        parts = [_runs(*row) for row in zip(*columns, strict=True)]
+        texts = batch.column("doc").field("text").to_pylist()
+        numbers = [batch.column(c).to_pylist() for c in ("size", "spans")]
+        parts = [_runs(*row) for row in zip(texts, *numbers, strict=True)]
         rows = pa.array([n for n, p in enumerate(parts) for _ in p], pa.int64())
         docs = batch.column("doc").take(rows)
         yield pa.record_batch([docs, pa.array([x for p in parts for x in p], pa.string())], ["doc", "part"])
@@ -254,7 +255,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     words are never drawn. ``options`` are those of ``mix_sources``.
     """
     mixed = mix_sources(docs, **options).filter("taken > 0")
-    rows = mixed.select("doc", F.col("doc.text").alias("text"), "size", "spans")
+    rows = mixed.select("doc", "size", "spans")
     kind = rows.schema["doc"].dataType.simpleString()
     cut = rows.mapInArrow(_cut, f"doc {kind}, part string")
     return cut.select(

@@ -10,8 +10,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from squall.llm.common import text_of
-
 # Largest share of a text's word characters that may lie inside n-grams of so
 # many words that occur twice or more. Longer n-grams repeat less by chance.
 NGRAM_LIMITS = {5: 0.45, 6: 0.42, 8: 0.38, 10: 0.35}
@@ -111,7 +109,9 @@ SCHEMA = ", ".join(f"{f.name} {KINDS[f.type]}" for f in fields(Repetition))
 
 def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [(*astuple(m := measure(t.as_py())), base_failed(m)) for t in batch.column("text")]
+        inside = "text" not in batch.schema.names
+        texts = batch.column("doc").field("text") if inside else batch.column("text")
+        rows = [(*astuple(m := measure(t.as_py() or "")), base_failed(m)) for t in texts]
         names = [f.name for f in fields(Repetition)] + ["base_failed"]
         columns = zip(*rows, strict=True) if rows else [()] * len(names)
         kinds = [KINDS[f.type] for f in fields(Repetition)] + ["boolean"]
@@ -129,8 +129,9 @@ def score_repetition(docs: DataFrame, carry: list[str] | None = None) -> DataFra
     ``LINE_LIMIT`` allow. Null text counts as empty and fails. Repeated rows are
     judged alike; an empty table gives no rows.
     """
-    doc = F.struct(*[docs[c] for c in carry or docs.columns]).alias("doc")
-    rows = docs.select(doc, text_of().alias("text"))
+    carry = carry or docs.columns
+    text = [] if "text" in carry else ["text"]  # a text goes to Python once
+    rows = docs.select(F.struct(*[docs[c] for c in carry]).alias("doc"), *text)
     kind = rows.schema["doc"].dataType.simpleString()
     return rows.mapInArrow(_measured, f"doc {kind}, {SCHEMA}, base_failed boolean")
 
