@@ -13,7 +13,7 @@ from itertools import pairwise
 import regex
 
 # Entries a cache may hold; it is emptied when full. Longer pieces aren't kept.
-CACHE_ENTRIES = 700_000
+CACHE_ENTRIES = 250_000
 CACHED_CHARS = 40
 
 # Characters with Unicode's White_Space property.
