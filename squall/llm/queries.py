@@ -83,14 +83,13 @@ def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
             F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
         )
 
+    def counted(name):
+        return F.size(F.filter("spans", lambda s: s["kind"] == name)).cast("long").alias(f"n_{name}")
+
     base = [kind.name for kind in KINDS if kind.base]
-    counts = [
-        F.size(F.filter("spans", lambda s, name=name: s["kind"] == name)).cast("long").alias(f"n_{name}")
-        for name in base
-    ]
     return found.select(
         "doc_id",
-        *counts,
+        *[counted(name) for name in base],
         F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
     )
