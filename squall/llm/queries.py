@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from squall.llm.backoff_scores import score_documents
 from squall.llm.common import read_table
 from squall.llm.exact_dedup import duplicate_groups
 from squall.llm.mixing import mix_sources
@@ -37,6 +38,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc.doc_id", "size", "source_size", "target", "taken")
 
 
+def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the corpus's own word pairs predict each document."""
+    return score_documents(read_table(spark, data_dir, "documents"))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of each document, and whether they exceed one context of 512."""
     return count_tokens(read_table(spark, data_dir, "documents"))
