@@ -28,7 +28,7 @@ MIN_PAIR_COUNT = 2  # a pair seen once says nothing about other documents
 LEAST_SHARE = 1e-6
 WORD_BITS = 20
 
-PARTS = "doc_id long, pair long, n long, fallback double, n_words long"
+PARTS = "doc_id long, pair long, n long, alone double, n_words long"
 
 
 def _words(text: str) -> list[bytes]:
@@ -66,7 +66,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     texts = docs.select("text")
     words = stored(count_items(texts, _words, "binary"), "word-counts")
     total = words.agg(F.sum("n")).first()[0] or 0
-    known = words.filter(F.col("n") >= LEAST_SHARE * total).orderBy("item").collect()
+    known = words.filter(F.col("n") >= LEAST_SHARE * total).orderBy(F.desc("n"), "item").collect()
+    # Frequent words get small numbers, which compress well in the shuffle.
     number = {bytes(r["item"]): n for n, r in enumerate(known)}
     share = [r["n"] / total for r in known]
     shared = docs.sparkSession.sparkContext.broadcast((number, share))
@@ -91,26 +92,32 @@ def score_documents(docs: DataFrame) -> DataFrame:
                         found[before << WORD_BITS | at] += 1
                 # A pair below zero is in no table; different ones spread over all tasks.
                 rows.append((doc_id, -1 - row, 1, alone, len(numbers)))
-                mask = (1 << WORD_BITS) - 1
-                rows += [(doc_id, p, n, back + math.log(share[p & mask]), 0) for p, n in found.items()]
+                rows += [(doc_id, pair, n, 0.0, 0) for pair, n in found.items()]
             columns = list(zip(*rows, strict=True)) or [()] * 5
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.int64()]
-            names = ["doc_id", "pair", "n", "fallback", "n_words"]
+            names = ["doc_id", "pair", "n", "alone", "n_words"]
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
     counts = count_items(texts, pairs, "long").filter(F.col("n") >= MIN_PAIR_COUNT)
-    firsts = docs.sparkSession.createDataFrame(
-        [(n, r["n"]) for n, r in enumerate(known)], "first long, first_n long"
+    numbered = docs.sparkSession.createDataFrame(
+        [(n, r["n"]) for n, r in enumerate(known)], "word long, word_n long"
     )
-    scores = counts.join(firsts, F.shiftright("item", WORD_BITS) == F.col("first")).select(
-        F.col("item").alias("pair"), F.ln(F.col("n") / F.col("first_n")).alias("score")
+    numbered = F.broadcast(numbered)  # at most 1 / LEAST_SHARE rows
+    scores = counts.join(numbered, F.shiftright("item", WORD_BITS) == F.col("word")).select(
+        F.col("item").alias("pair"), F.ln(F.col("n") / F.col("word_n")).alias("score")
+    )
+    second = F.when(F.col("pair") >= 0, F.col("pair").bitwiseAND(F.lit((1 << WORD_BITS) - 1)))
+    fallback = F.ln(F.lit(BACKOFF) * F.col("word_n") / F.lit(float(total)))
+    scored = (
+        docs.mapInArrow(parts, PARTS)
+        .join(stored(scores, "pair-scores"), "pair", "left")
+        .join(numbered, second == F.col("word"), "left")
     )
-    scored = docs.mapInArrow(parts, PARTS).join(stored(scores, "pair-scores"), "pair", "left")
     return (
         scored.groupBy("doc_id")
         .agg(
             F.sum("n_words").alias("n_words"),
-            F.sum(F.col("n") * F.coalesce("score", "fallback")).alias("log_score"),
+            F.sum(F.col("alone") + F.col("n") * F.coalesce("score", fallback, F.lit(0.0))).alias("log_score"),
         )
         .withColumn("mean_log_score", F.try_divide("log_score", "n_words"))
     )
