@@ -40,11 +40,14 @@ def damage_unit(token: Column | str) -> Column:
 def damage_amount(token: Column | str) -> Column:
     """The number of a token: the rest after removing every occurrence of its
     unit letter, or the whole token when it has no unit; null when missing or
-    not a number."""
+    not a number. An amount too large to hold fails the job: money is never
+    dropped silently."""
     token = _col(token)
     last = _last_letter(token)
     rest = F.replace(F.upper(token), last, F.lit(""))
-    return F.when(last.isin(list(UNIT_MULTIPLIERS)), parse_number(rest)).otherwise(parse_number(token))
+    return F.when(last.isin(list(UNIT_MULTIPLIERS)), parse_number(rest, must_fit=True)).otherwise(
+        parse_number(token, must_fit=True)
+    )
 
 
 def damage_usd(

@@ -57,7 +57,7 @@ def month_name(ts: Column | str) -> Column:
 def utc_offset_hours(label: Column | str) -> Column:
     """Signed whole hours at the end of a zone label: ``CST-6`` is -6,
     ``GST10`` is 10; null when the label has no trailing number."""
-    digits = F.regexp_extract(_col(label), r"([+-]?[0-9]+)$", 1)
+    digits = F.regexp_extract(_col(label), r"([+-]?[0-9]+)\z", 1)
     return F.when(digits != "", digits.try_cast("int"))
 
 

@@ -19,19 +19,22 @@ NUMBER_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)? *\z"
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 FLOAT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
-# Decimal type numbers are parsed into: 18 integer digits and 9 fraction
-# digits, so that a billion multiplier still fits in decimal(38, 9).
-NUMBER_TYPE = "decimal(27,9)"
+# Decimal type numbers are parsed into: 29 integer digits and 9 fraction digits.
+NUMBER_TYPE = "decimal(38,9)"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_number(c: Column | str) -> Column:
-    """The text as ``decimal(27,9)``, or null when it is not a number."""
+def parse_number(c: Column | str, must_fit: bool = False) -> Column:
+    """The text as ``decimal(38,9)``, or null when it is not a number.
+
+    A number too large for that type is null, or with ``must_fit`` an error.
+    """
     c = _col(c)
-    return F.when(c.rlike(NUMBER_PATTERN), F.trim(c).try_cast(NUMBER_TYPE))
+    text = F.trim(c)
+    return F.when(c.rlike(NUMBER_PATTERN), text.cast(NUMBER_TYPE) if must_fit else text.try_cast(NUMBER_TYPE))
 
 
 def round_half_away(c: Column | str) -> Column:

@@ -201,7 +201,7 @@ def junk_column_report(df: DataFrame, sparse_at: float = 0.4, columns: list[str]
         F.count_if(F.col(c).isNull() | (F.col(c).cast("string") == "")).alias(f"empty_{i}")
         for i, c in enumerate(columns)
     ]
-    empties = _per_column(df.agg(*aggs).select(*[F.col(f"empty_{i}") / F.col("_rows")
+    empties = _per_column(df.agg(*aggs).select(*[F.try_divide(f"empty_{i}", "_rows")
                                                  for i in range(len(columns))]).toDF(
         *[f"empty_share_{i}" for i in range(len(columns))]), columns, {"empty_share": "double"})
     distinct = distinct_counts(df, columns, skip_empty=True)

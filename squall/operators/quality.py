@@ -15,8 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of declared rules a report accepts.
-MAX_RULES = 10_000
+TESTS = ("not_null", "unique", "accepted_values", "relationships")
 
 
 @dataclass(frozen=True)
@@ -31,12 +30,9 @@ class Rule:
 
 
 def load_rules(rules: DataFrame) -> list[Rule]:
-    """Read the declared rules, checking that they are configuration-sized."""
-    rows = rules.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} quality rules")
+    """Read the declared rules, a small configuration table."""
     out = []
-    for r in rows:
+    for r in rules.collect():
         d = r.asDict()
         values = d.get("accepted_values")
         out.append(Rule(int(d["rule_id"]), d["model"], d["column_name"], d["test"],
@@ -44,11 +40,31 @@ def load_rules(rules: DataFrame) -> list[Rule]:
     return sorted(out, key=lambda x: x.rule_id)
 
 
+def check_rules(tables: dict[str, DataFrame], rules: list[Rule]) -> None:
+    """Raise an error that names the first rule that can't be evaluated on ``tables``."""
+    for r in rules:
+        if r.test not in TESTS:
+            raise ValueError(f"quality rule {r.rule_id}: unknown test {r.test!r}")
+        needed = [(r.model, r.column_name)]
+        if r.test == "relationships":
+            needed.append((r.ref_model, r.ref_column or r.column_name))
+        for model, column in needed:
+            if model not in tables:
+                raise ValueError(f"quality rule {r.rule_id}: unknown model {model!r}")
+            if column not in tables[model].columns:
+                raise ValueError(f"quality rule {r.rule_id}: {model} has no column {column!r}")
+
+
 def value_text(c: Column) -> Column:
     """A value as text: numbers in decimal form (month 7 as ``7``), text as is."""
     return c.cast("string")
 
 
+def _failed(cells: list[Column]) -> Column:
+    """The failing cells of a row, so that a row gives output only for its failures."""
+    return F.filter(F.array(*cells), lambda cell: cell["_bad"])
+
+
 def _id_col(df: DataFrame, id_col: str) -> Column:
     return F.col(id_col) if id_col in df.columns else F.lit(None).cast("string")
 
@@ -62,8 +78,8 @@ def check_not_null(tables: dict[str, DataFrame], rules: list[Rule], id_col: str
             continue
         items = [F.struct(F.lit(r.rule_id).cast("bigint").alias("rule_id"), F.lit(r.column_name).alias("column_name"),
                           F.col(r.column_name).isNull().alias("_bad")) for r in mine]
-        cells = df.select(_id_col(df, id_col).alias("event_id"), F.inline(F.array(*items)))
-        parts.append(cells.where("_bad").select("rule_id", F.lit(model).alias("model"), "column_name", "event_id"))
+        cells = df.select(_id_col(df, id_col).alias("event_id"), F.inline(_failed(items)))
+        parts.append(cells.select("rule_id", F.lit(model).alias("model"), "column_name", "event_id"))
     return _union(parts, "rule_id bigint, model string, column_name string, event_id string", tables)
 
 
@@ -98,7 +114,7 @@ def check_accepted_values(tables: dict[str, DataFrame], rules: list[Rule]) -> Da
             items.append(F.struct(F.lit(r.rule_id).cast("bigint").alias("rule_id"),
                                   F.lit(r.column_name).alias("column_name"), v.alias("value"),
                                   (v.isNotNull() & ~v.isin(list(r.accepted_values or ()))).alias("_bad")))
-        cells = df.select(F.inline(F.array(*items))).where("_bad")
+        cells = df.select(F.inline(_failed(items)))
         parts.append(cells.groupBy("rule_id", "column_name", "value").agg(F.count(F.lit(1)).alias("row_count"))
                      .select("rule_id", F.lit(model).alias("model"), "column_name", "value", "row_count"))
     return _union(parts, "rule_id bigint, model string, column_name string, value string, row_count bigint",
@@ -125,8 +141,10 @@ def quality_report(tables: dict[str, DataFrame], rules: list[Rule]) -> DataFrame
     not_null counts null rows; unique counts values found in more than one
     row; accepted_values counts distinct values outside the set;
     relationships counts rows whose value is absent from the referenced
-    column. A failing rule does not stop the report.
+    column. A failing rule does not stop the report; one that can't be
+    evaluated is an error.
     """
+    check_rules(tables, rules)
     spark = next(iter(tables.values())).sparkSession
     parts = []
     for model, df in tables.items():
@@ -144,7 +162,7 @@ def quality_report(tables: dict[str, DataFrame], rules: list[Rule]) -> DataFrame
             v = value_text(F.col(r.column_name))
             items.append(F.struct(F.lit(r.rule_id).cast("bigint").alias("rule_id"), v.alias("value"),
                                   (v.isNotNull() & ~v.isin(list(r.accepted_values or ()))).alias("_bad")))
-        bad = df.select(F.inline(F.array(*items))).where("_bad")
+        bad = df.select(F.inline(_failed(items)))
         null_ids = [r.rule_id for r in nulls]
         counted = bad.groupBy("rule_id").agg(F.count(F.lit(1)).alias("_rows"),
                                             F.count_distinct("value").alias("_values"))

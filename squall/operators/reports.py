@@ -108,39 +108,39 @@ def yearly_growth(gold: DataFrame) -> DataFrame:
     )
 
 
-# Largest event-type vocabulary the full state by type matrix accepts.
-MAX_MATRIX_TYPES = 10_000
+def _type_matrix(gold: DataFrame, slices: list[str]) -> DataFrame:
+    """Gold rows of every state, value of ``slices`` and event type, 0 for empty cells.
+
+    Gold is counted once; the values that occur anywhere come from these few
+    counts, so the grid needs neither a second pass nor a join.
+    """
+    axes = [*slices, "event_type"]
+    counts = gold.groupBy("state", *axes).agg(F.count(F.lit(1)).alias("n"))
+    for c in axes:
+        counts = counts.withColumn(f"all_{c}", F.array_sort(F.collect_set(c).over(Window.partitionBy())))
+    cell = F.struct(*axes)
+    filled = F.when(F.concat(*[F.col(c).cast("string") for c in axes]).isNotNull(), F.struct(cell.alias("cell"), "n"))
+    grid = counts.groupBy("state").agg(
+        F.map_from_entries(F.collect_list(filled)).alias("counts"), *[F.first(f"all_{c}").alias(f"all_{c}") for c in axes]
+    )
+    for c in axes:
+        grid = grid.withColumn(c, F.explode(f"all_{c}"))
+    grid = grid.withColumn("event_count", F.coalesce(F.element_at("counts", cell), F.lit(0)).cast("bigint"))
+    typed_rows = F.sum("event_count").over(Window.partitionBy("state", *slices))
+    share = F.try_divide(F.col("event_count").cast("double"), typed_rows.cast("double"))
+    return grid.select(*slices, "state", "event_type", "event_count", share.alias("share_of_state"))
 
 
-def state_type_matrix(gold: DataFrame, max_types: int = MAX_MATRIX_TYPES) -> DataFrame:
+def state_type_matrix(gold: DataFrame) -> DataFrame:
     """Every (state, event type) pair with its gold rows, 0 for empty cells,
-    and the pair's share of the state's typed rows.
+    and the pair's share of the state's typed rows."""
+    return _type_matrix(gold, [])
 
-    Counts are aggregated per (state, type), folded into one map per state
-    and expanded over the type vocabulary, so the matrix needs no join. The
-    vocabulary is the distinct non-null types, checked against ``max_types``
-    before it is used.
-    """
-    typed = gold.where(F.col("event_type").isNotNull())
-    types = [r[0] for r in typed.select("event_type").distinct().limit(max_types + 1).collect()]
-    if len(types) > max_types:
-        raise ValueError(f"more than {max_types} event types; the full matrix would be too large")
-    types.sort()
-    cells = gold.groupBy("state", "event_type").agg(F.count(F.lit(1)).alias("n"))
-    entry = F.when(F.col("event_type").isNotNull(), F.struct("event_type", "n"))
-    per_state = cells.groupBy("state").agg(
-        F.map_from_entries(F.collect_list(entry)).alias("counts"),
-        F.coalesce(F.sum(F.when(F.col("event_type").isNotNull(), F.col("n"))), F.lit(0)).alias("typed_rows"),
-    )
-    vocabulary = F.array(*[F.lit(t) for t in types]) if types else F.array().cast("array<string>")
-    grid = per_state.select("state", "counts", "typed_rows", F.explode(vocabulary).alias("event_type"))
-    count = F.coalesce(F.element_at("counts", F.col("event_type")), F.lit(0)).cast("bigint")
-    return grid.select(
-        "state",
-        "event_type",
-        count.alias("event_count"),
-        F.try_divide(count.cast("double"), F.col("typed_rows").cast("double")).alias("share_of_state"),
-    )
+
+def state_type_matrix_by_year(gold: DataFrame) -> DataFrame:
+    """The state by event-type matrix for each file year; shares are of the
+    state's typed rows in that year, null when it has none."""
+    return _type_matrix(gold, ["year"])
 
 
 def period_comparison_by_state(gold: DataFrame, base_year: int = 2024, current_year: int = 2025) -> DataFrame:
@@ -355,7 +355,11 @@ def episode_summary(silver: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("event_type")).alias("event_types"),
         F.min("begin_date_time").alias("first_begin"),
         F.max("end_date_time").alias("last_end"),
-        F.sum(F.col("damage_property_usd") + F.col("damage_crops_usd")).cast("decimal(38,2)").alias("damage_usd"),
+        F.coalesce(
+            F.sum("damage_property_usd") + F.sum("damage_crops_usd"),  # a row may lack one of them
+            F.sum("damage_property_usd"),
+            F.sum("damage_crops_usd"),
+        ).cast("decimal(38,2)").alias("damage_usd"),
         total("injuries_direct", "injuries_indirect").alias("injuries_total"),
         total("deaths_direct", "deaths_indirect").alias("deaths_total"),
     )

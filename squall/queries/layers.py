@@ -176,9 +176,9 @@ WHERE year IN (2024, 2025) AND state IN ('TEXAS', 'OKLAHOMA')
   AND (COALESCE(is_tornado, false) OR COALESCE(is_flood, false))"""
 TORNADO_DETAIL_SQL = f"""SELECT EVENT_ID AS event_id, source_file, TOR_F_SCALE AS tor_f_scale,
   TRY_CAST((CASE WHEN regexp_full_match(TOR_LENGTH, ' *[+-]?[0-9]+(\\.[0-9]+)? *')
-       THEN TRY_CAST(trim(TOR_LENGTH) AS DECIMAL(27,9)) END) AS DECIMAL(10,2)) AS tor_length_miles,
+       THEN TRY_CAST(trim(TOR_LENGTH) AS DECIMAL(38,9)) END) AS DECIMAL(10,2)) AS tor_length_miles,
   TRY_CAST(ROUND(CASE WHEN regexp_full_match(TOR_WIDTH, ' *[+-]?[0-9]+(\\.[0-9]+)? *')
-       THEN TRY_CAST(trim(TOR_WIDTH) AS DECIMAL(27,9)) END, 0) AS BIGINT) AS tor_width_yards,
+       THEN TRY_CAST(trim(TOR_WIDTH) AS DECIMAL(38,9)) END, 0) AS BIGINT) AS tor_width_yards,
   TOR_OTHER_WFO AS tor_other_wfo, TOR_OTHER_CZ_STATE AS tor_other_cz_state,
   TOR_OTHER_CZ_FIPS AS tor_other_cz_fips, TOR_OTHER_CZ_NAME AS tor_other_cz_name
 FROM storm_details WHERE EVENT_TYPE = 'Tornado'"""
@@ -186,7 +186,7 @@ FLOOD_DETAIL_SQL = f"""SELECT EVENT_ID AS event_id, source_file, EVENT_TYPE AS e
 FROM storm_details WHERE EVENT_TYPE IN ({sql_list(schemas.FLOOD_TYPES)})"""
 WIND_DETAIL_SQL = """SELECT EVENT_ID AS event_id, source_file, EVENT_TYPE AS event_type,
   TRY_CAST((CASE WHEN regexp_full_match(MAGNITUDE, ' *[+-]?[0-9]+(\\.[0-9]+)? *')
-       THEN TRY_CAST(trim(MAGNITUDE) AS DECIMAL(27,9)) END) AS DECIMAL(10,2)) AS magnitude,
+       THEN TRY_CAST(trim(MAGNITUDE) AS DECIMAL(38,9)) END) AS DECIMAL(10,2)) AS magnitude,
   MAGNITUDE_TYPE AS magnitude_type
 FROM storm_details WHERE MAGNITUDE IS NOT NULL"""
 NORMALIZE_TIMEZONE_SQL = f"""WITH {SILVER_CTE},

@@ -20,8 +20,8 @@ def sql_list(values) -> str:
 
 
 def num(expr: str) -> str:
-    """Text as DECIMAL(27,9) when it is a number, else NULL."""
-    return f"(CASE WHEN regexp_full_match({expr}, {NUMBER_RE}) THEN TRY_CAST(trim({expr}) AS DECIMAL(27,9)) END)"
+    """Text as DECIMAL(38,9) when it is a number, else NULL."""
+    return f"(CASE WHEN regexp_full_match({expr}, {NUMBER_RE}) THEN TRY_CAST(trim({expr}) AS DECIMAL(38,9)) END)"
 
 
 def whole(expr: str, typ: str = "BIGINT") -> str:

@@ -137,6 +137,11 @@ def casualty_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.casualty_by_type(inputs.gold(spark, data_dir))
 
 
+def state_type_matrix_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the regional storm mix shifts between years: the state by type matrix of each file year."""
+    return ops.state_type_matrix_by_year(inputs.gold(spark, data_dir))
+
+
 def episode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multi-event storms reported as one: events, places, types, span, damage and casualties per episode."""
     return ops.episode_summary(inputs.silver(spark, data_dir))
@@ -153,15 +158,14 @@ def dashboard_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     is a small grouped result, so the union stays small.
     """
     gold = store(inputs.gold(spark, data_dir), f"{run_dir(spark, 'dashboard_questions')}/gold_storm_events")
-    dec = "decimal(38,2)"
 
     def part(q: int, label: str, df: DataFrame, item, value, extra=None) -> DataFrame:
         return df.select(
             F.lit(q).alias("question"),
             F.lit(label).alias("label"),
             item.cast("string").alias("item"),
-            value.cast(dec).alias("value"),
-            (extra if extra is not None else F.lit(None)).cast(dec).alias("extra"),
+            value.cast("decimal(38,2)").alias("value"),
+            (extra if extra is not None else F.lit(None)).cast("double").alias("extra"),
         )
 
     c = F.col
@@ -174,6 +178,8 @@ def dashboard_questions(spark: SparkSession, data_dir: str) -> DataFrame:
         part(4, "crop damage by state", ops.crop_damage_by_state(gold), c("state"),
              c("total_crop_damage_usd"), c("rank")),
         part(5, "impact by type", ops.impact_by_type(gold), c("event_type"), c("financial_impact_usd"), c("rank")),
+        part(5, "property damage by type", ops.impact_by_type(gold), c("event_type"), c("property_usd"), c("rank")),
+        part(5, "crop damage by type", ops.impact_by_type(gold), c("event_type"), c("crops_usd"), c("rank")),
         part(6, "events by month", ops.monthly_activity(gold), c("month_name"), c("event_count"), c("month")),
         part(7, "events by year", ops.yearly_growth(gold), c("year"), c("event_count"), c("pct_change")),
         part(8, "events by state and type", mat, F.concat_ws(" / ", "state", "event_type"), c("event_count"),
@@ -181,6 +187,8 @@ def dashboard_questions(spark: SparkSession, data_dir: str) -> DataFrame:
         part(9, "risk by state", ops.risk_by_state(gold), c("state"), c("total_risk_score"), c("rank")),
         part(10, "events by state, 2024 and 2025", ops.period_comparison_by_state(gold), c("state"),
              c("current_events"), c("base_events")),
+        part(10, "change from 2024 to 2025 by state", ops.period_comparison_by_state(gold), c("state"),
+             c("difference"), c("pct_change")),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -299,7 +307,7 @@ SELECT episode_id, count(*) AS event_count,
   list_sort(list(DISTINCT state) FILTER (WHERE state IS NOT NULL)) AS states,
   list_sort(list(DISTINCT event_type) FILTER (WHERE event_type IS NOT NULL)) AS event_types,
   min(begin_date_time) AS first_begin, max(end_date_time) AS last_end,
-  sum(damage_property_usd + damage_crops_usd) AS damage_usd,
+  COALESCE(sum(damage_property_usd) + sum(damage_crops_usd), sum(damage_property_usd), sum(damage_crops_usd)) AS damage_usd,
   sum(COALESCE(injuries_direct, 0) + COALESCE(injuries_indirect, 0)) AS injuries_total,
   sum(COALESCE(deaths_direct, 0) + COALESCE(deaths_indirect, 0)) AS deaths_total
 FROM silver WHERE episode_id IS NOT NULL GROUP BY episode_id"""

@@ -2,6 +2,7 @@
 change nothing, merges are idempotent and a restarted stream neither loses
 nor repeats a file."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -11,7 +12,7 @@ from squall import schemas
 from squall.operators import clean
 from squall.plans import loads
 from squall.plans.layers import build_gold, build_silver, silver_of
-from squall.sources.staged import land_staged_files, read_stage
+from squall.sources.staged import land_staged_files, landed_with_path, read_stage
 from squall.streaming.arrival import arrival_stream
 from tests import compare
 
@@ -40,8 +41,8 @@ def test_incremental_rerun_after_stop(spark, data_root, scratch):
     root = f"{scratch}/inc"
     loads.initial_build(storm, root)
     # A stop after raw was landed but before the layers and the loaded-file record were written.
-    landed = loads._raw_columns(land_staged_files(landing))
-    loads.write_table(landed, f"{root}/raw", loads.RAW_PARTITIONS, replace_partitions=True)
+    landed = loads._raw_columns(landed_with_path(landing))
+    loads.write_rows(landed, f"{root}/raw", loads.RAW_PARTITIONS, touched=landed)
     after = compare.rows_of_spark(loads.incremental_year_load(storm, landing, root))
     clean_root = f"{scratch}/clean"
     expected = compare.rows_of_spark(loads.incremental_year_load(storm, landing, clean_root))
@@ -52,12 +53,46 @@ def test_incremental_rerun_after_stop_in_start_state(spark, data_root, scratch):
     storm, landing, _ = _inputs(spark, data_root)
     root = f"{scratch}/inc"
     # A stop after raw of the start state was written, before its silver and gold.
-    loads.write_table(loads._raw_columns(loads.with_file_year(storm)), f"{root}/raw", loads.RAW_PARTITIONS)
+    loads.write_rows(loads._raw_columns(loads.with_file_year(storm)), f"{root}/raw", loads.RAW_PARTITIONS)
     after = compare.rows_of_spark(loads.incremental_year_load(storm, landing, root))
     expected = compare.rows_of_spark(loads.incremental_year_load(storm, landing, f"{scratch}/clean"))
     assert after == expected
 
 
+def _staged(spark, files):
+    """Staged CSV files made up for the test: {path: [(event id, state), ...]}."""
+    rows = []
+    for path, events in files.items():
+        lines = [",".join(schemas.SOURCE_COLUMNS)]
+        for event_id, state in events:
+            known = {"EVENT_ID": event_id, "STATE": state, "YEAR": "2031", "EVENT_TYPE": "Hail"}
+            lines.append(",".join(known.get(c, "") for c in schemas.SOURCE_COLUMNS))
+        rows.append((path, dt.datetime(2031, 1, 1), bytearray("\n".join(lines).encode())))
+    return spark.createDataFrame(rows, "file_path string, modified_at timestamp, content binary")
+
+
+@pytest.mark.parametrize(
+    ("first", "second"),
+    [
+        # The same file name in two batch folders.
+        ({"a/x_d2031_c20310101.csv": [("1", "TEXAS")]}, {"b/x_d2031_c20310101.csv": [("2", "OHIO")]}),
+        # A file delivered again, whose year then has no row of a state.
+        ({"a/x_d2031_c20310101.csv": [("1", "TEXAS")]}, {"a/x_d2031_c20310101.csv": [("1", "GUAM")]}),
+        # A file delivered again without any row.
+        ({"a/x_d2031_c20310101.csv": [("1", "TEXAS")]}, {"a/x_d2031_c20310101.csv": []}),
+        # A file name without a year.
+        ({"a/x_d2031_c20310101.csv": [("1", "TEXAS")]}, {"a/late.csv": [("3", "IOWA")]}),
+    ],
+)
+def test_incremental_equals_full_for_odd_deliveries(spark, data_root, scratch, first, second):
+    storm, _, rules = _inputs(spark, data_root)
+    storm = storm.limit(20)
+    loads.incremental_year_load(storm, _staged(spark, first), f"{scratch}/inc")
+    landing = _staged(spark, first | second)
+    got = compare.rows_of_spark(loads.incremental_year_load(storm, landing, f"{scratch}/inc"))
+    assert got == compare.rows_of_spark(loads.full_refresh(storm, landing, rules, f"{scratch}/full"))
+
+
 def test_merge_is_newest_version_and_idempotent(spark, data_root, scratch):
     storm, landing, _ = _inputs(spark, data_root)
     first = compare.rows_of_spark(loads.merge_revised_events(storm, landing, scratch))

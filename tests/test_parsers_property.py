@@ -18,7 +18,7 @@ def number(text):
     if text is None or not NUMBER.fullmatch(text):
         return None
     value = Decimal(text.strip())
-    if abs(value) >= Decimal(10) ** 18:
+    if abs(value) >= Decimal(10) ** 29:
         return None
     return value.quantize(Decimal("0.000000001"), rounding=ROUND_HALF_UP)
 
