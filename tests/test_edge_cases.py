@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from squall.functions import damage_usd, parse_whole_number
 from squall.operators import quality, reports
 from squall.session import configure
+from squall.sources.staged import land_staged_files
 
 
 @pytest.fixture(autouse=True)
@@ -66,3 +67,10 @@ def test_rules_that_cant_be_evaluated_are_errors(spark):
     ):
         with pytest.raises(ValueError, match=f"rule {rule.rule_id}"):
             quality.quality_report(tables, [rule])
+
+
+@pytest.mark.parametrize("start", ["", "\ufeff", "\n", "\ufeff\r\n\n"])
+def test_header_after_a_byte_order_mark_or_blank_lines(spark, start):
+    text = start + '"EVENT_ID","STATE"\n"1","OHIO"\n'
+    landing = spark.createDataFrame([("a/x.csv", bytearray(text.encode()))], "file_path string, content binary")
+    assert [(r["EVENT_ID"], r["STATE"]) for r in land_staged_files(landing).collect()] == [("1", "OHIO")]
