@@ -2,8 +2,13 @@
 
 A word is scored by how often it follows the word before it, relative to how
 often that word occurs. Where the corpus holds the pair too rarely, the word's
-own share counts, times ``BACKOFF``. Pair counts are a table partitioned by
-hash; the pairs of every document are joined to it and summed per document.
+own share counts, times ``BACKOFF``.
+
+Every word and pair of the corpus counts. The few frequent ones, whose number
+is bounded, are counted first and sent to all tasks. All others meet their
+counts in a shuffle by hash, in which no key is hot because the frequent ones
+are gone: a pair of frequent words goes by the pair, a pair with a rare word by
+the rare word, where that word's own count is found too.
 """
 
 from __future__ import annotations
@@ -14,7 +19,8 @@ from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from squall.llm.common import stored, text_of
@@ -22,19 +28,30 @@ from squall.llm.common import stored, text_of
 BACKOFF = 0.4
 MIN_PAIR_COUNT = 2  # a pair seen once says nothing about other documents
 
-# Words with a smaller share of all words are unknown: each counts as having
-# this share and forms no pairs. So at most 1 / LEAST_SHARE words are known, and
-# the table of them fits in every task.
-LEAST_SHARE = 1e-6
+# Words and pairs with at least this share of all words are frequent, so there
+# are at most 1 / FREQUENT_SHARE of each. The choice doesn't change any score.
+FREQUENT_SHARE = 1e-6
 WORD_BITS = 20
 
-PARTS = "doc_id long, pair long, n long, alone double, n_words long"
+START = 1 << WORD_BITS  # stands before the first word; no word has this number
+
+# What the key of a row is: a pair of frequent words, a rare word that follows
+# ``other``, a rare word that ``other`` follows, or nothing to look up.
+PAIR, FOLLOWS, LEADS, ALONE = range(4)
+
+PARTS = "doc_id long, key long, role long, other long, n long, alone double, n_words long"
+ROWS_AT_ONCE = 50_000
 
 
 def _words(text: str) -> list[bytes]:
     return text.encode().split()  # at the six ASCII white-space characters
 
 
+def _rare(word: bytes) -> int:
+    """A number below zero for a rare word: 63 bits of its hash."""
+    return (xxhash.xxh64_intdigest(word) >> 1) - (1 << 63)
+
+
 def _counted(items: Callable[[str], list]) -> Callable[[Iterator], Iterator]:
     """Count the items of whole batches, so frequent ones are combined before the shuffle."""
 
@@ -54,6 +71,33 @@ def count_items(texts: DataFrame, items: Callable[[str], list], kind: str) -> Da
     return parts.filter("item is not null").groupBy("item").agg(F.sum("n").alias("n"))
 
 
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    names = [part.split()[0] for part in PARTS.split(", ")]
+    kinds = [pa.float64() if name == "alone" else pa.int64() for name in names]
+    columns = list(zip(*rows, strict=True)) or [()] * len(names)
+    return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+
+
+def _looked_up(total: int) -> Column:
+    """The logarithm that a row adds for each occurrence, from the counts beside it.
+
+    ``pair_n`` counts the pair, ``key_n`` the rare word that is the key, and
+    ``before_n`` and ``at_n`` the frequent words of the pair. A pair of two rare
+    words has a row at each: the row of the second word gives all but the
+    division by the count of the first.
+    """
+    leads, follows = F.col("role") == LEADS, F.col("role") == FOLLOWS
+    seen = (F.col("pair_n") >= MIN_PAIR_COUNT) & (F.col("other") != START)
+    before = F.coalesce("before_n", F.when(leads, F.col("key_n")), F.lit(1))
+    at = F.coalesce("at_n", F.when(follows, F.col("key_n")))
+    divides_only = leads & (F.col("other") < 0)
+    return (
+        F.when(divides_only, F.when(seen, -F.ln(before)).otherwise(0.0))
+        .when(seen, F.ln(F.col("pair_n") / before))
+        .otherwise(F.ln(F.lit(BACKOFF) * at / F.lit(float(total))))
+    )
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """One row per doc_id of ``docs``: doc_id, n_words, log_score and mean_log_score.
 
@@ -63,61 +107,72 @@ def score_documents(docs: DataFrame) -> DataFrame:
     empty table gives no rows; other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
-    texts = docs.select("text")
+    texts, spark = docs.select("text"), docs.sparkSession
     words = stored(count_items(texts, _words, "binary"), "word-counts")
     total = words.agg(F.sum("n")).first()[0] or 0
-    known = words.filter(F.col("n") >= LEAST_SHARE * total).orderBy(F.desc("n"), "item").collect()
-    # Frequent words get small numbers, which compress well in the shuffle.
-    number = {bytes(r["item"]): n for n, r in enumerate(known)}
-    share = [r["n"] / total for r in known]
-    shared = docs.sparkSession.sparkContext.broadcast((number, share))
+    least = FREQUENT_SHARE * total
+    known = words.filter(F.col("n") >= least).orderBy(F.desc("n"), "item").collect()
+    # The most frequent words get the smallest numbers, which compress well in the shuffle.
+    number = spark.sparkContext.broadcast({bytes(r["item"]): n for n, r in enumerate(known)})
+    counts = [r["n"] for r in known]
 
     def pairs(text: str) -> list[int]:
-        numbers = list(map(shared.value[0].get, _words(text)))
+        numbers = list(map(number.value.get, _words(text)))
         return [a << WORD_BITS | b for a, b in pairwise(numbers) if a is not None and b is not None]
 
+    frequent = count_items(texts, pairs, "long").filter(F.col("n") >= max(MIN_PAIR_COUNT, least))
+    scores = {r["item"]: math.log(r["n"] / counts[r["item"] >> WORD_BITS]) for r in frequent.collect()}
+    first = [math.log(BACKOFF * n / total) for n in counts]
+    known_scores = spark.sparkContext.broadcast((scores, first))
+
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each document a row for each known pair, and one for all its other words."""
-        number, share = shared.value
-        least, back = math.log(LEAST_SHARE), math.log(BACKOFF)
+        """For each document a row for each pair to look up, and one for all its other words."""
+        numbers, (scores, first) = number.value, known_scores.value
         for batch in batches:
-            rows = []
+            rows: list[tuple] = []
             for row, (doc_id, text) in enumerate(zip(*(c.to_pylist() for c in batch.columns), strict=True)):
-                numbers = list(map(number.get, _words(text)))
-                found, alone = Counter(), 0.0
-                for before, at in zip([None, *numbers], numbers, strict=False):
-                    if before is None or at is None:
-                        alone += back + (least if at is None else math.log(share[at]))
-                    else:
-                        found[before << WORD_BITS | at] += 1
-                # A pair below zero is in no table; different ones spread over all tasks.
-                rows.append((doc_id, -1 - row, 1, alone, len(numbers)))
-                rows += [(doc_id, pair, n, 0.0, 0) for pair, n in found.items()]
-            columns = list(zip(*rows, strict=True)) or [()] * 5
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.int64()]
-            names = ["doc_id", "pair", "n", "alone", "n_words"]
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
-
-    counts = count_items(texts, pairs, "long").filter(F.col("n") >= MIN_PAIR_COUNT)
-    numbered = docs.sparkSession.createDataFrame(
-        [(n, r["n"]) for n, r in enumerate(known)], "word long, word_n long"
+                found, alone, before, words = Counter(), 0.0, START, _words(text)
+                for word in words:
+                    at = numbers.get(word)
+                    if at is None:
+                        at = _rare(word)
+                        found[at, FOLLOWS, before] += 1
+                    if before < 0:
+                        found[before, LEADS, at] += 1
+                    elif at >= 0:
+                        pair = before << WORD_BITS | at
+                        score = first[at] if before == START else scores.get(pair)
+                        if score is None:
+                            found[pair, PAIR, 0] += 1
+                        else:
+                            alone += score
+                    before = at
+                rows.append((doc_id, -1 - row, ALONE, 0, 0, alone, len(words)))
+                rows += [(doc_id, *item, n, 0.0, 0) for item, n in found.items()]
+                if len(rows) >= ROWS_AT_ONCE:
+                    yield _batch(rows)
+                    rows = []
+            yield _batch(rows)
+
+    follows = F.when(F.col("role") == FOLLOWS, F.col("n"))
+    counted = (
+        docs.mapInArrow(parts, PARTS)
+        .repartition("key")  # serves both counts
+        .withColumn("pair_n", F.sum("n").over(Window.partitionBy("key", "role", "other")))
+        .withColumn("key_n", F.sum(follows).over(Window.partitionBy("key")))
     )
-    numbered = F.broadcast(numbered)  # at most 1 / LEAST_SHARE rows
-    scores = counts.join(numbered, F.shiftright("item", WORD_BITS) == F.col("word")).select(
-        F.col("item").alias("pair"), F.ln(F.col("n") / F.col("word_n")).alias("score")
+    numbered = F.broadcast(  # at most 1 / FREQUENT_SHARE rows
+        spark.createDataFrame(list(enumerate(counts)), "word long, word_n long")
     )
-    second = F.when(F.col("pair") >= 0, F.col("pair").bitwiseAND(F.lit((1 << WORD_BITS) - 1)))
-    fallback = F.ln(F.lit(BACKOFF) * F.col("word_n") / F.lit(float(total)))
-    scored = (
-        docs.mapInArrow(parts, PARTS)
-        .join(stored(scores, "pair-scores"), "pair", "left")
-        .join(numbered, second == F.col("word"), "left")
+    is_pair = F.col("role") == PAIR
+    before = F.when(is_pair, F.shiftright("key", WORD_BITS)).when(F.col("role") == FOLLOWS, F.col("other"))
+    at = F.when(is_pair, F.col("key").bitwiseAND(F.lit(START - 1))).when(F.col("role") == LEADS, F.col("other"))
+    scored = counted.join(numbered.toDF("before", "before_n"), before == F.col("before"), "left").join(
+        numbered.toDF("at", "at_n"), at == F.col("at"), "left"
     )
+    looked_up = F.when(F.col("role") == ALONE, F.col("alone")).otherwise(F.col("n") * _looked_up(total))
     return (
         scored.groupBy("doc_id")
-        .agg(
-            F.sum("n_words").alias("n_words"),
-            F.sum(F.col("alone") + F.col("n") * F.coalesce("score", fallback, F.lit(0.0))).alias("log_score"),
-        )
+        .agg(F.sum("n_words").alias("n_words"), F.sum(looked_up).alias("log_score"))
         .withColumn("mean_log_score", F.try_divide("log_score", "n_words"))
     )

@@ -9,24 +9,22 @@ from squall.llm.backoff_scores import score_documents
 from tests.llm.rows import SCHEMA, documents, odd_rows
 
 
-@pytest.mark.parametrize("least_share", [1e-6, 1e-4])
-def test_scores_match_brute_force(spark, monkeypatch, least_share):
-    monkeypatch.setattr(backoff_scores, "LEAST_SHARE", least_share)
+@pytest.mark.parametrize("frequent_share", [1e-6, 1e-3, 1e-2, 0.1, 2])
+def test_scores_match_brute_force(spark, monkeypatch, frequent_share):
+    """Every word and pair counts, whichever of them are handled as frequent."""
+    monkeypatch.setattr(backoff_scores, "FREQUENT_SHARE", frequent_share)
     rows = odd_rows()
     texts = [(r[0], (r[1] or "").encode().split()) for r in rows]
     words = Counter(w for _, text in texts for w in text)
     pairs = Counter(p for _, text in texts for p in pairwise(text))
     total = sum(words.values())
-    known = {w for w, n in words.items() if n >= least_share * total}
     want, size = defaultdict(float), Counter()
     for doc_id, text in texts:
         size[doc_id] += len(text)
         want[doc_id] += 0
         for a, b in zip([None, *text], text, strict=False):
-            if a in known and b in known and pairs[a, b] > 1:
-                want[doc_id] += math.log(pairs[a, b] / words[a])
-            else:
-                want[doc_id] += math.log(0.4 * (words[b] / total if b in known else least_share))
+            seen = pairs[a, b] > 1
+            want[doc_id] += math.log(pairs[a, b] / words[a] if seen else 0.4 * words[b] / total)
     got = {r["doc_id"]: r for r in score_documents(documents(spark, rows)).collect()}
     assert {k: r["n_words"] for k, r in got.items()} == dict(size)
     assert {k: r["log_score"] for k, r in got.items()} == pytest.approx(dict(want))
