@@ -4,11 +4,11 @@ A word is scored by how often it follows the word before it, relative to how
 often that word occurs. Where the corpus holds the pair too rarely, the word's
 own share counts, times ``BACKOFF``.
 
-Every word and pair of the corpus counts. The few frequent ones, whose number
+Every word and pair of the corpus counts. The most frequent ones, whose number
 is bounded, are counted first and sent to all tasks. All others meet their
-counts in a shuffle by hash, in which no key is hot because the frequent ones
-are gone: a pair of frequent words goes by the pair, a pair with a rare word by
-the rare word, where that word's own count is found too.
+counts in a shuffle by hash, in which no key is hot because the most frequent
+ones are gone: a pair of known words goes by the pair, a pair with a rare word
+by the rare word, where that word's own count is found too.
 """
 
 from __future__ import annotations
@@ -28,18 +28,25 @@ from squall.llm.common import stored, text_of
 BACKOFF = 0.4
 MIN_PAIR_COUNT = 2  # a pair seen once says nothing about other documents
 
-# Words and pairs with at least this share of all words are frequent, so there
-# are at most 1 / FREQUENT_SHARE of each. The choice doesn't change any score.
-FREQUENT_SHARE = 1e-6
-WORD_BITS = 20
+# The most frequent words are known to every task, all others are rare. Pairs of
+# words that each have COMMON_WORD of all words are counted first; those with
+# COMMON_PAIR, at most 1 / COMMON_PAIR of them, are known to every task as well.
+# These choices bound memory and don't change any score.
+WORD_BITS = 19
+KNOWN_WORDS = 1 << WORD_BITS
+COMMON_WORD = 1e-5
+COMMON_PAIR = 1e-6
 
 START = 1 << WORD_BITS  # stands before the first word; no word has this number
 
-# What the key of a row is: a pair of frequent words, a rare word that follows
+# What the key of a row is: a pair of known words, a rare word that follows
 # ``other``, a rare word that ``other`` follows, or nothing to look up.
 PAIR, FOLLOWS, LEADS, ALONE = range(4)
 
-PARTS = "doc_id long, key long, role long, other long, n long, alone double, n_words long"
+# ``place`` is ``other`` and, in its last two bits, what the key is. What differs
+# from row to row comes last, which compresses well. A row of kind ALONE has the
+# document's number of words in ``n``.
+PARTS = "doc_id long, alone double, n long, key long, place long"
 ROWS_AT_ONCE = 50_000
 
 
@@ -48,8 +55,8 @@ def _words(text: str) -> list[bytes]:
 
 
 def _rare(word: bytes) -> int:
-    """A number below zero for a rare word: 63 bits of its hash."""
-    return (xxhash.xxh64_intdigest(word) >> 1) - (1 << 63)
+    """A number below zero for a rare word: 61 bits of its hash."""
+    return (xxhash.xxh64_intdigest(word) >> 3) - (1 << 61)
 
 
 def _counted(items: Callable[[str], list]) -> Callable[[Iterator], Iterator]:
@@ -82,7 +89,7 @@ def _looked_up(total: int) -> Column:
     """The logarithm that a row adds for each occurrence, from the counts beside it.
 
     ``pair_n`` counts the pair, ``key_n`` the rare word that is the key, and
-    ``before_n`` and ``at_n`` the frequent words of the pair. A pair of two rare
+    ``before_n`` and ``at_n`` the known words of the pair. A pair of two rare
     words has a row at each: the row of the second word gives all but the
     division by the count of the first.
     """
@@ -110,18 +117,24 @@ def score_documents(docs: DataFrame) -> DataFrame:
     texts, spark = docs.select("text"), docs.sparkSession
     words = stored(count_items(texts, _words, "binary"), "word-counts")
     total = words.agg(F.sum("n")).first()[0] or 0
-    least = FREQUENT_SHARE * total
-    known = words.filter(F.col("n") >= least).orderBy(F.desc("n"), "item").collect()
+    known = words.orderBy(F.desc("n"), "item").limit(KNOWN_WORDS).toArrow()
     # The most frequent words get the smallest numbers, which compress well in the shuffle.
-    number = spark.sparkContext.broadcast({bytes(r["item"]): n for n, r in enumerate(known)})
-    counts = [r["n"] for r in known]
+    number = spark.sparkContext.broadcast({w: n for n, w in enumerate(known["item"].to_pylist())})
+    counts = known["n"].to_pylist()
+    n_common = sum(n >= COMMON_WORD * total for n in counts)
 
     def pairs(text: str) -> list[int]:
-        numbers = list(map(number.value.get, _words(text)))
-        return [a << WORD_BITS | b for a, b in pairwise(numbers) if a is not None and b is not None]
-
-    frequent = count_items(texts, pairs, "long").filter(F.col("n") >= max(MIN_PAIR_COUNT, least))
-    scores = {r["item"]: math.log(r["n"] / counts[r["item"] >> WORD_BITS]) for r in frequent.collect()}
+        numbers = [number.value.get(word, START) for word in _words(text)]
+        return [a << WORD_BITS | b for a, b in pairwise(numbers) if a < n_common and b < n_common]
+
+    common = stored(
+        count_items(texts, pairs, "long").filter(F.col("n") >= max(MIN_PAIR_COUNT, COMMON_PAIR * total)),
+        "common-pairs",
+    ).toArrow()
+    scores = {
+        pair: math.log(n / counts[pair >> WORD_BITS])
+        for pair, n in zip(common["item"].to_pylist(), common["n"].to_pylist(), strict=True)
+    }
     first = [math.log(BACKOFF * n / total) for n in counts]
     known_scores = spark.sparkContext.broadcast((scores, first))
 
@@ -136,43 +149,45 @@ def score_documents(docs: DataFrame) -> DataFrame:
                     at = numbers.get(word)
                     if at is None:
                         at = _rare(word)
-                        found[at, FOLLOWS, before] += 1
+                        found[at, before << 2 | FOLLOWS] += 1
                     if before < 0:
-                        found[before, LEADS, at] += 1
+                        found[before, at << 2 | LEADS] += 1
                     elif at >= 0:
                         pair = before << WORD_BITS | at
                         score = first[at] if before == START else scores.get(pair)
                         if score is None:
-                            found[pair, PAIR, 0] += 1
+                            found[pair, PAIR] += 1
                         else:
                             alone += score
                     before = at
-                rows.append((doc_id, -1 - row, ALONE, 0, 0, alone, len(words)))
-                rows += [(doc_id, *item, n, 0.0, 0) for item, n in found.items()]
+                rows.append((doc_id, alone, len(words), -1 - row, ALONE))
+                rows += [(doc_id, 0.0, n, *item) for item, n in found.items()]
                 if len(rows) >= ROWS_AT_ONCE:
                     yield _batch(rows)
                     rows = []
             yield _batch(rows)
 
-    follows = F.when(F.col("role") == FOLLOWS, F.col("n"))
+    role = F.col("place").bitwiseAND(F.lit(3))
+    follows = F.when(role == FOLLOWS, F.col("n"))
     counted = (
         docs.mapInArrow(parts, PARTS)
         .repartition("key")  # serves both counts
-        .withColumn("pair_n", F.sum("n").over(Window.partitionBy("key", "role", "other")))
+        .withColumn("pair_n", F.sum("n").over(Window.partitionBy("key", "place")))
         .withColumn("key_n", F.sum(follows).over(Window.partitionBy("key")))
+        .withColumns({"role": role, "other": F.shiftright("place", 2)})
     )
-    numbered = F.broadcast(  # at most 1 / FREQUENT_SHARE rows
+    numbered = F.broadcast(  # at most KNOWN_WORDS rows
         spark.createDataFrame(list(enumerate(counts)), "word long, word_n long")
     )
-    is_pair = F.col("role") == PAIR
+    is_pair, is_alone = F.col("role") == PAIR, F.col("role") == ALONE
     before = F.when(is_pair, F.shiftright("key", WORD_BITS)).when(F.col("role") == FOLLOWS, F.col("other"))
     at = F.when(is_pair, F.col("key").bitwiseAND(F.lit(START - 1))).when(F.col("role") == LEADS, F.col("other"))
     scored = counted.join(numbered.toDF("before", "before_n"), before == F.col("before"), "left").join(
         numbered.toDF("at", "at_n"), at == F.col("at"), "left"
     )
-    looked_up = F.when(F.col("role") == ALONE, F.col("alone")).otherwise(F.col("n") * _looked_up(total))
+    looked_up = F.when(is_alone, F.col("alone")).otherwise(F.col("n") * _looked_up(total))
     return (
         scored.groupBy("doc_id")
-        .agg(F.sum("n_words").alias("n_words"), F.sum(looked_up).alias("log_score"))
+        .agg(F.sum(F.when(is_alone, F.col("n"))).alias("n_words"), F.sum(looked_up).alias("log_score"))
         .withColumn("mean_log_score", F.try_divide("log_score", "n_words"))
     )

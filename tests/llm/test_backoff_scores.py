@@ -9,10 +9,12 @@ from squall.llm.backoff_scores import score_documents
 from tests.llm.rows import SCHEMA, documents, odd_rows
 
 
-@pytest.mark.parametrize("frequent_share", [1e-6, 1e-3, 1e-2, 0.1, 2])
-def test_scores_match_brute_force(spark, monkeypatch, frequent_share):
-    """Every word and pair counts, whichever of them are handled as frequent."""
-    monkeypatch.setattr(backoff_scores, "FREQUENT_SHARE", frequent_share)
+@pytest.mark.parametrize("known, share", [(1 << 19, 1e-6), (1 << 19, 2), (3000, 1e-4), (20, 1e-4), (0, 0)])
+def test_scores_match_brute_force(spark, monkeypatch, known, share):
+    """Every word and pair counts, whichever of them are known to all tasks."""
+    monkeypatch.setattr(backoff_scores, "KNOWN_WORDS", known)
+    monkeypatch.setattr(backoff_scores, "COMMON_WORD", share)
+    monkeypatch.setattr(backoff_scores, "COMMON_PAIR", share)
     rows = odd_rows()
     texts = [(r[0], (r[1] or "").encode().split()) for r in rows]
     words = Counter(w for _, text in texts for w in text)
