@@ -144,24 +144,24 @@ def score_documents(docs: DataFrame) -> DataFrame:
         for batch in batches:
             rows: list[tuple] = []
             for row, (doc_id, text) in enumerate(zip(*(c.to_pylist() for c in batch.columns), strict=True)):
-                found, alone, before, words = Counter(), 0.0, START, _words(text)
+                found, alone, before, words = [], 0.0, START, _words(text)
                 for word in words:
                     at = numbers.get(word)
                     if at is None:
                         at = _rare(word)
-                        found[at, before << 2 | FOLLOWS] += 1
+                        found.append((at, before << 2 | FOLLOWS))
                     if before < 0:
-                        found[before, at << 2 | LEADS] += 1
+                        found.append((before, at << 2 | LEADS))
                     elif at >= 0:
                         pair = before << WORD_BITS | at
                         score = first[at] if before == START else scores.get(pair)
                         if score is None:
-                            found[pair, PAIR] += 1
+                            found.append((pair, PAIR))
                         else:
                             alone += score
                     before = at
                 rows.append((doc_id, alone, len(words), -1 - row, ALONE))
-                rows += [(doc_id, 0.0, n, *item) for item, n in found.items()]
+                rows += [(doc_id, 0.0, n, *item) for item, n in Counter(found).items()]
                 if len(rows) >= ROWS_AT_ONCE:
                     yield _batch(rows)
                     rows = []
