@@ -236,20 +236,34 @@ def token_distribution(df: DataFrame, columns: list[str]) -> DataFrame:
     return counts.withColumn("share", F.col("token_count").cast("double") / rows.cast("double"))
 
 
-def template_texts(df: DataFrame, col: str, min_repeats: int = 10) -> DataFrame:
-    """Texts repeated in at least ``min_repeats`` rows, with their counts.
+def _repeated_digests(df: DataFrame, col: str, min_repeats: int) -> DataFrame:
+    """SHA-256 digests of the texts found in at least ``min_repeats`` rows, with their counts.
 
-    Texts are counted by their SHA-256 digest, so the shuffle carries 32-byte
-    keys instead of whole narratives; only the texts that qualify are fetched
-    back, with a semi join against those few digests.
+    The shuffle carries 32-byte keys instead of whole narratives.
     """
-    digest = F.sha2(F.col(col), 256)
-    counts = (
+    return (
         df.where(F.col(col).isNotNull())
-        .groupBy(digest.alias("_digest"))
+        .groupBy(F.sha2(F.col(col), 256).alias("_digest"))
         .agg(F.count(F.lit(1)).alias("repeat_count"))
         .where(F.col("repeat_count") >= min_repeats)
     )
+
+
+def flag_template_texts(df: DataFrame, col: str, flag: str, min_repeats: int = 10) -> DataFrame:
+    """Every row with ``flag``: whether at least ``min_repeats`` rows carry its text. Null gives false."""
+    repeated = _repeated_digests(df, col, min_repeats).select("_digest", F.lit(True).alias("_repeated"))
+    marked = df.withColumn("_digest", F.sha2(F.col(col), 256)).join(repeated, "_digest", "left")
+    return marked.select(*df.columns, F.coalesce("_repeated", F.lit(False)).alias(flag))
+
+
+def template_texts(df: DataFrame, col: str, min_repeats: int = 10) -> DataFrame:
+    """Texts repeated in at least ``min_repeats`` rows, with their counts.
+
+    Only the texts that qualify are fetched back, with a semi join against
+    their few digests.
+    """
+    digest = F.sha2(F.col(col), 256)
+    counts = _repeated_digests(df, col, min_repeats)
     texts = (
         df.where(F.col(col).isNotNull())
         .select(F.col(col).alias("narrative"), digest.alias("_digest"))

@@ -135,6 +135,37 @@ def check_relationships(child: DataFrame, parent: DataFrame, col: str = "event_i
     return child.where(F.col(col).isNotNull()).join(keys, F.col(col) == F.col("_parent_key"), "left_anti")
 
 
+def flag_broken_rules(df: DataFrame, model: str, tables: dict[str, DataFrame], rules: list[Rule]) -> DataFrame:
+    """Every row of ``df`` with ``failed_rules``, the ascending ids of the rules of ``model`` it breaks.
+
+    ``tables`` holds the models that the rules name. Row-level rules are plain
+    expressions. A uniqueness rule joins the values found more than once and a
+    relationship rule the distinct keys of its parent, so no join repeats a row.
+    """
+    mine = [r for r in rules if r.model == model]
+    check_rules({**tables, model: df}, mine)
+    marked, broken = df, []
+    for r in mine:
+        value = F.col(r.column_name)
+        if r.test == "not_null":
+            fails = value.isNull()
+        elif r.test == "accepted_values":
+            fails = value.isNotNull() & ~value_text(value).isin(list(r.accepted_values or ()))
+        else:
+            key, found = f"_key_{r.rule_id}", f"_found_{r.rule_id}"
+            source, column = (df, r.column_name) if r.test == "unique" else (
+                tables[r.ref_model], r.ref_column or r.column_name)
+            keys = source.where(F.col(column).isNotNull()).groupBy(F.col(column).alias(key)).agg(
+                F.count(F.lit(1)).alias(found))
+            if r.test == "unique":
+                keys = keys.where(F.col(found) > 1)
+            marked = marked.join(keys, value == F.col(key), "left")
+            fails = F.col(found).isNotNull() if r.test == "unique" else value.isNotNull() & F.col(found).isNull()
+        broken.append(F.when(fails, F.lit(r.rule_id).cast("bigint")))
+    failed = F.array_sort(F.array_compact(F.array(*broken))) if broken else F.array().cast("array<bigint>")
+    return marked.select(*df.columns, failed.alias("failed_rules"))
+
+
 def quality_report(tables: dict[str, DataFrame], rules: list[Rule]) -> DataFrame:
     """One row per rule: rule_id, model, column_name, test, failures and passed.
 

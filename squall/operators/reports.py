@@ -9,6 +9,8 @@ or months, never by the number of events.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -363,3 +365,64 @@ def episode_summary(silver: DataFrame) -> DataFrame:
         total("injuries_direct", "injuries_indirect").alias("injuries_total"),
         total("deaths_direct", "deaths_indirect").alias("deaths_total"),
     )
+
+
+def monthly_trend_by_state(gold: DataFrame) -> DataFrame:
+    """Events and cost of each state in every month, beside a year earlier and the running twelve months.
+
+    The months run without gaps from the first to the last of any state. Rows
+    without a begin time are left out. All windows run on the monthly totals,
+    whose number is bounded by states times months.
+    """
+    begin = F.col("begin_datetime")
+    monthly = (
+        gold.where(begin.isNotNull())
+        .groupBy("state", F.trunc(begin.cast("date"), "month").alias("month_start"))
+        .agg(F.count(F.lit(1)).alias("event_count"), F.sum("financial_impact_usd").alias("financial_impact_usd"))
+    )
+    everything = Window.partitionBy(F.lit(1))
+    months = (
+        monthly.withColumns({"_first": F.min("month_start").over(everything), "_last": F.max("month_start").over(everything)})
+        .groupBy("state", "_first", "_last")
+        .agg(F.map_from_entries(F.collect_list(
+            F.struct("month_start", F.struct("event_count", "financial_impact_usd")))).alias("_found"))
+        .select("state", "_found", F.explode(F.expr("sequence(_first, _last, interval 1 month)")).alias("month_start"))
+        .withColumn("_month", F.try_element_at("_found", F.col("month_start")))
+        .select(
+            "state",
+            "month_start",
+            F.coalesce("_month.event_count", F.lit(0)).cast("bigint").alias("event_count"),
+            F.coalesce("_month.financial_impact_usd", F.lit(0)).cast("decimal(28,2)").alias("financial_impact_usd"),
+        )
+    )
+    in_order = Window.partitionBy("state").orderBy("month_start")
+    year = in_order.rowsBetween(-11, 0)
+    return months.select(
+        "*",
+        F.lag("event_count", 12).over(in_order).alias("events_year_before"),
+        F.when(F.count(F.lit(1)).over(year) == 12, F.sum("event_count").over(year)).alias("events_12_months"),
+    )
+
+
+def event_map_grid(silver: DataFrame, cell_degrees: float = 1) -> DataFrame:
+    """Events, casualties and damage per map cell of ``cell_degrees``, named by its south-west corner.
+
+    Rows without a valid begin point share one row whose cell is null. A row
+    with only one known damage amount counts that one.
+    """
+    size = F.lit(Decimal(str(cell_degrees)))
+    has_point = F.col("begin_lat").between(-90, 90) & F.col("begin_lon").between(-180, 180)
+
+    def corner(c: str) -> Column:
+        return F.when(has_point, F.col(c) - F.pmod(F.col(c), size)).cast("decimal(9,6)")
+
+    def total(*columns: str) -> Column:
+        parts = [F.coalesce(F.sum(c), F.lit(0)) for c in columns]
+        return parts[0] + parts[1]
+
+    return silver.groupBy(corner("begin_lat").alias("cell_lat"), corner("begin_lon").alias("cell_lon")).agg(
+        F.count(F.lit(1)).alias("event_count"),
+        total("injuries_direct", "injuries_indirect").cast("bigint").alias("injuries_total"),
+        total("deaths_direct", "deaths_indirect").cast("bigint").alias("deaths_total"),
+        total("damage_property_usd", "damage_crops_usd").cast("decimal(38,2)").alias("damage_usd"),
+    )

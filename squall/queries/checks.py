@@ -4,12 +4,14 @@ rows and the place filter's drop list."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from squall import schemas
-from squall.operators import quality
-from squall.plans.layers import build_gold, build_silver
+from squall.operators import clean, quality
+from squall.plans.layers import build_gold, build_silver, silver_of
 from squall.queries import inputs
-from squall.queries.reference_sql import WITH_GOLD
+from squall.queries.layers import LATEST_GOLD_SQL
+from squall.queries.reference_sql import SILVER_CTE, WITH_GOLD
 from squall.session import run_dir
 from squall.sources.staged import land_staged_files
 from squall.sources.tables import store
@@ -66,6 +68,22 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_relationships(child, parent).select("event_id", "year", "state")
 
 
+def publish_checked_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest gold rows, tested before reports see them.
+
+    Rows that break no rule are stored as the published table, all others as
+    the quarantine table with the ids of the rules they break. Returns both.
+    """
+    raw, root = inputs.raw(spark, data_dir), run_dir(spark, "publish_checked_gold")
+    latest = store(build_gold(clean.dedup_events(silver_of(raw))), f"{root}/latest")
+    tables = {schemas.SILVER_MODEL: build_silver(raw), schemas.GOLD_MODEL: latest}
+    checked = quality.flag_broken_rules(latest, schemas.GOLD_MODEL, tables, _rules(spark, data_dir))
+    passes = F.size("failed_rules") == 0
+    published = store(checked.where(passes).drop("failed_rules"), f"{root}/published")
+    quarantine = store(checked.where(~passes), f"{root}/quarantine")
+    return published.withColumn("failed_rules", F.array().cast("array<bigint>")).unionByName(quarantine)
+
+
 # Reference SQL of the check jobs, over the input tables as DuckDB views.
 def _cells(model: str, table: str, columns: list[str]) -> str:
     values = ", ".join(f"('{c}', CAST({c} AS VARCHAR), {c} IS NULL)" for c in columns)
@@ -104,3 +122,18 @@ QUALITY_REPORT_SQL = _CELLS + """, fails AS (
   FROM quality_rules r)
 SELECT r.rule_id, r.model, r.column_name, r.test, f.failures, f.failures = 0 AS passed
 FROM quality_rules r JOIN fails f USING (rule_id)"""
+PUBLISH_CHECKED_GOLD_SQL = (
+    f"WITH latest AS ({LATEST_GOLD_SQL}),\n{SILVER_CTE},\nparents AS ("
+    + _cells(schemas.SILVER_MODEL, "silver", schemas.SILVER_COLUMNS) + "),\ncells AS ("
+    + _cells(schemas.GOLD_MODEL, "latest", schemas.GOLD_COLUMNS) + """),
+counted AS (SELECT *, count(*) OVER (PARTITION BY column_name, value) AS copies FROM cells),
+broken AS (
+  SELECT r.rule_id, c.event_id FROM quality_rules r JOIN counted c USING (model, column_name)
+  WHERE CASE r.test WHEN 'not_null' THEN c.is_null
+    WHEN 'accepted_values' THEN NOT c.is_null AND NOT list_contains(r.accepted_values, c.value)
+    WHEN 'unique' THEN NOT c.is_null AND c.copies > 1
+    WHEN 'relationships' THEN NOT c.is_null AND NOT EXISTS (
+      SELECT 1 FROM parents p WHERE p.model = r.ref_model AND p.column_name = r.ref_column AND p.value = c.value) END),
+listed AS (SELECT event_id, list(rule_id ORDER BY rule_id) AS failed_rules FROM broken GROUP BY event_id)
+SELECT latest.*, COALESCE(failed_rules, []) AS failed_rules FROM latest LEFT JOIN listed USING (event_id)"""
+)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall import schemas
-from squall.operators import clean, mart
+from squall.operators import clean, history, mart, profile
 from squall.operators import reports as report_ops
 from squall.plans.layers import build_gold as gold_rows
 from squall.plans.layers import build_silver as silver_rows
@@ -141,6 +141,18 @@ def dropped_places(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def event_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each event with its period of validity, stored as a table."""
+    versions = history.event_history(silver_of(inputs.raw(spark, data_dir)))
+    return store(versions, f"{run_dir(spark, 'event_history')}/event_history")
+
+
+def flag_template_narratives(spark: SparkSession, data_dir: str, min_repeats: int = 10) -> DataFrame:
+    """Silver rows, marked where the event narrative is repeated boilerplate."""
+    silver = inputs.silver(spark, data_dir)
+    return profile.flag_template_texts(silver, "event_narrative", "is_template_narrative", min_repeats)
+
+
 # Reference SQL of the layer jobs, over the input tables as DuckDB views.
 BUILD_SILVER_SQL = f"WITH {SILVER_CTE}\nSELECT * FROM silver"
 BUILD_SILVER_WHOLE_UNITS_SQL = f"SELECT {silver_select(whole_units=True)} FROM storm_details"
@@ -201,3 +213,20 @@ FROM gold g LEFT JOIN dim_event_type d ON g.event_type = d.event_type"""
 DROPPED_PLACES_SQL = f"""WITH {SILVER_CTE}
 SELECT state, count(*) AS row_count, COALESCE(state IN ({sql_list(schemas.MARINE_ZONES)}), false) AS is_marine
 FROM silver WHERE NOT COALESCE({STATE_FILTER_CONDITION}, false) GROUP BY state"""
+_CONTENT = "row(" + ", ".join(c for c in schemas.SILVER_COLUMNS if c != "event_id") + ")"
+_IN_ORDER = "OVER (PARTITION BY event_id ORDER BY source_stamp NULLS FIRST, source_file NULLS FIRST)"
+EVENT_HISTORY_SQL = f"""
+WITH files AS (
+  SELECT DISTINCT {silver_select(extra=_WITH_STAMP)}
+  FROM storm_details WHERE EVENT_ID IS NOT NULL),
+changes AS (
+  SELECT *, row_number() {_IN_ORDER} AS file_no, {_CONTENT} IS DISTINCT FROM lag({_CONTENT}) {_IN_ORDER} AS changed
+  FROM files)
+SELECT * EXCLUDE (source_file, source_stamp, file_no, changed),
+  CAST(row_number() {_IN_ORDER} AS INTEGER) AS version, source_stamp AS valid_from,
+  lead(source_stamp) {_IN_ORDER} AS valid_to, lead(1) {_IN_ORDER} IS NULL AS is_current
+FROM changes WHERE file_no = 1 OR changed
+"""
+FLAG_TEMPLATE_NARRATIVES_SQL = f"""WITH {SILVER_CTE}
+SELECT *, event_narrative IS NOT NULL AND count(*) OVER (PARTITION BY event_narrative) >= 10 AS is_template_narrative
+FROM silver"""

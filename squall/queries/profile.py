@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall import schemas
+from squall.operators import history
 from squall.operators import profile as ops
 from squall.plans.layers import build_gold, build_silver
 from squall.queries import inputs
@@ -199,6 +200,11 @@ def layer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def source_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed in each raw column from one data year to the next."""
+    return history.source_drift(inputs.raw(spark, data_dir))
+
+
 # Reference SQL of the profiling jobs, over the input tables as DuckDB views.
 def _q(name: str) -> str:
     return '"' + name + '"'
@@ -322,3 +328,22 @@ LAYER_SUMMARY_SQL = (
     + _union([_layer_sql("silver", "silver", False), _layer_sql("gold", "gold", True),
               _layer_sql("gold_all", "gold_all", True)])
 )
+_DRIFT_CELLS = ", ".join(f"('{c}', {c})" for c in schemas.SOURCE_COLUMNS)
+SOURCE_DRIFT_REPORT_SQL = f"""WITH cells AS (
+  SELECT CAST(regexp_extract(source_file, '_d([0-9]+)', 1) AS INTEGER) AS source_year, c.column_name, c.value
+  FROM storm_details, LATERAL (VALUES {_DRIFT_CELLS}) c(column_name, value)),
+years AS (SELECT source_year, lag(source_year) OVER (ORDER BY source_year) AS year_before
+          FROM (SELECT DISTINCT source_year FROM cells)),
+found AS (SELECT DISTINCT * FROM cells WHERE value <> ''),
+firsts AS (SELECT column_name, value, min(source_year) AS source_year FROM found GROUP BY ALL),
+n_new AS (SELECT source_year, column_name, count(*) AS n FROM firsts GROUP BY ALL),
+n_gone AS (SELECT y.source_year, f.column_name, count(*) AS n FROM found f JOIN years y ON f.source_year = y.year_before
+           LEFT JOIN found g ON g.source_year = y.source_year AND g.column_name = f.column_name AND g.value = f.value
+           WHERE g.value IS NULL GROUP BY ALL),
+totals AS (SELECT source_year, column_name, count(*) AS row_count,
+             count(*) FILTER (WHERE value IS NULL OR value = '')::DOUBLE / count(*) AS missing_share,
+             count(DISTINCT value) FILTER (WHERE value <> '') AS distinct_count FROM cells GROUP BY ALL)
+SELECT t.*, COALESCE(n_new.n, 0) AS new_values,
+  CASE WHEN y.year_before IS NOT NULL THEN COALESCE(n_gone.n, 0) END AS gone_values
+FROM totals t JOIN years y USING (source_year) LEFT JOIN n_new USING (source_year, column_name)
+LEFT JOIN n_gone USING (source_year, column_name)"""

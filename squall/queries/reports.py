@@ -147,6 +147,16 @@ def episode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.episode_summary(inputs.silver(spark, data_dir))
 
 
+def monthly_trend_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend lines per state: every month beside a year earlier and the running twelve months."""
+    return ops.monthly_trend_by_state(inputs.gold(spark, data_dir))
+
+
+def event_map_grid(spark: SparkSession, data_dir: str, cell_degrees: float = 1) -> DataFrame:
+    """Where events cluster: events, casualties and damage per map cell."""
+    return ops.event_map_grid(inputs.silver(spark, data_dir), cell_degrees)
+
+
 def dashboard_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ten dashboard answers in one result, one row per answer line.
 
@@ -311,3 +321,26 @@ SELECT episode_id, count(*) AS event_count,
   sum(COALESCE(injuries_direct, 0) + COALESCE(injuries_indirect, 0)) AS injuries_total,
   sum(COALESCE(deaths_direct, 0) + COALESCE(deaths_indirect, 0)) AS deaths_total
 FROM silver WHERE episode_id IS NOT NULL GROUP BY episode_id"""
+MONTHLY_TREND_BY_STATE_SQL = WITH_GOLD + """, found AS (
+  SELECT state, CAST(date_trunc('month', begin_datetime) AS DATE) AS month_start, count(*) AS n,
+    sum(financial_impact_usd) AS cost FROM gold WHERE begin_datetime IS NOT NULL GROUP BY ALL),
+months AS (SELECT CAST(unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH)) AS DATE)
+             AS month_start FROM found),
+filled AS (
+  SELECT s.state, m.month_start, COALESCE(f.n, 0) AS event_count, COALESCE(f.cost, 0) AS financial_impact_usd
+  FROM (SELECT DISTINCT state FROM found) s CROSS JOIN months m LEFT JOIN found f USING (state, month_start))
+SELECT a.*,
+  (SELECT sum(b.event_count) FROM filled b WHERE b.state = a.state
+     AND b.month_start = a.month_start - INTERVAL 12 MONTH) AS events_year_before,
+  CASE WHEN a.month_start >= (SELECT min(month_start) FROM months) + INTERVAL 11 MONTH THEN
+    (SELECT sum(b.event_count) FROM filled b WHERE b.state = a.state AND b.month_start <= a.month_start
+       AND b.month_start > a.month_start - INTERVAL 12 MONTH) END AS events_12_months
+FROM filled a"""
+EVENT_MAP_GRID_SQL = f"""WITH {SILVER_CTE},
+points AS (SELECT *, COALESCE(begin_lat BETWEEN -90 AND 90 AND begin_lon BETWEEN -180 AND 180, false) AS ok FROM silver)
+SELECT CASE WHEN ok THEN floor(begin_lat) END AS cell_lat, CASE WHEN ok THEN floor(begin_lon) END AS cell_lon,
+  count(*) AS event_count,
+  sum(COALESCE(injuries_direct, 0) + COALESCE(injuries_indirect, 0)) AS injuries_total,
+  sum(COALESCE(deaths_direct, 0) + COALESCE(deaths_indirect, 0)) AS deaths_total,
+  sum(COALESCE(damage_property_usd, 0) + COALESCE(damage_crops_usd, 0)) AS damage_usd
+FROM points GROUP BY 1, 2"""
