@@ -132,6 +132,9 @@ GOLD_COLUMNS = GOLD_SCHEMA.fieldNames()
 
 LANDING_SCHEMA = _struct("file_path string, modified_at timestamp, content binary")
 
+# The column that every staged file must have.
+ID_COLUMN = "EVENT_ID"
+
 # Table names of the two checked layers, as the declared quality rules name them.
 SILVER_MODEL = "silver_storm_events"
 GOLD_MODEL = "gold_storm_events"
