@@ -154,3 +154,19 @@ def test_stream_and_batch_read_a_stage_folder_of_csv_files(spark, data_root, scr
     streamed = compare.rows_of_spark(
         arrival_stream(spark, stage, f"{scratch}/tables", f"{scratch}/checkpoint", source="stage"))
     assert batch == expected == streamed
+
+
+def test_csv_folder_reports_loaded_and_rejected_records(spark, scratch):
+    # Long fields made up for the test: one value of 2 million characters with quotes and line breaks.
+    header, text = ",".join(schemas.SOURCE_COLUMNS), 'a ""b""\n, ' * 200_000
+    good = '1,"' + text + '"' + "," * 49
+    contents = {"f_d2024_c20250101.csv": f"{header}\n{good}\n2,short\n", "f_d2025_c20260101.csv": f"{header}\n"}
+    os.makedirs(f"{scratch}/stage")
+    for name, content in contents.items():
+        with open(f"{scratch}/stage/{name}", "w", newline="") as f:
+            f.write(content)
+    rows = loads.load_csv_folder(spark, f"{scratch}/stage", f"{scratch}/tables").collect()
+    assert [(r["EVENT_ID"], r["EPISODE_ID"], r["source_year"]) for r in rows] == [("1", text.replace('""', '"'), 2024)]
+    report = spark.read.parquet(f"{scratch}/tables/load_report")
+    assert set(map(tuple, report.collect())) == {
+        ("f_d2024_c20250101.csv", 1, 1), ("f_d2025_c20260101.csv", 0, 0), (None, 1, 1)}
