@@ -115,6 +115,17 @@ def test_cuts_are_minimax(seed):
     assert cuts[-1] == len(sizes) and largest == slow_cuts(sizes.tolist(), 4)
 
 
+@pytest.mark.parametrize("places", [[0], [1700], [4095], [900, 3000]])
+def test_oversized_groups_leave_the_other_shards_even(places):
+    sizes = np.random.default_rng(5).integers(1, 100, 4096)
+    sizes[places] = sizes.sum() // (3 - len(places))  # a third of all bytes each
+    cuts = [0, *smallest_cuts(sizes, 16)]
+    shards = sorted(int(sizes[a:b].sum()) for a, b in zip(cuts, cuts[1:], strict=False))
+    others = shards[: -len(places)]
+    assert others[0] > 0.8 * others[-1]
+    assert shards[-1] == sizes.max()
+
+
 def test_shards_of_odd_rows(spark):
     rows = odd_rows() + [(n, prose(n, 80), "en", "s", 0) for n in range(100, 400)]
     got = shard_by_bytes(documents(spark, rows), 4).collect()
