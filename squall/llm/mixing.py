@@ -1,11 +1,14 @@
 """Mixing sources to target weights with a multivariate-hypergeometric splitting tree.
 
-The documents of a source, in hashed order, form one stream of words that is
-cut into blocks. The plan fixes how many words each source gives, hence how
-many blocks. A tree then splits these quotas among the output shards: at each
-node a multivariate-hypergeometric draw decides how many blocks of each source
-go left, so every shard is a fair sample and the quotas stay exact. Each shard
-takes its own range of the permuted blocks and orders them at random.
+The documents of a source, in hashed order, form a ring of words that is cut
+into blocks from a random place on. The plan fixes how many words each source
+gives, hence how many blocks. A tree then splits these quotas among the output
+shards: at each node a multivariate-hypergeometric draw decides how many blocks
+of each source go left, so every shard is a fair sample. Each shard takes its own
+range of the blocks and orders what they hold at random.
+
+A document belongs to the block in which it begins, so it is drawn whole or not
+at all. Only documents longer than a block are divided.
 """
 
 from __future__ import annotations
@@ -62,43 +65,31 @@ def source_targets(
 class SourceQuota:
     """What the mix takes of one source.
 
-    Whole passes over its blocks, then ``blocks`` more full blocks, then
-    ``rest`` words of one further block. ``drawn`` counts all of them.
+    Whole passes over its ring of words, then the first ``more`` words from
+    ``start`` on. ``drawn`` counts the blocks of all of them.
     """
 
     size: int
     target: float
     passes: int
-    blocks: int
-    rest: int
-    full_blocks: int  # blocks of full length that the source has
-    all_blocks: int
-    step: int  # block b has place (b * step + shift) % full_blocks in the permutation
-    shift: int
-
-    @property
-    def drawn(self) -> int:
-        return self.passes * self.all_blocks + self.blocks + (self.rest > 0)
+    more: int
+    start: int
+    blocks: int  # of a whole pass
+    drawn: int
 
 
 def source_quota(size: int, target: float, block_words: int, rng: np.random.Generator) -> SourceQuota:
-    """Cut ``target`` words of a source of ``size`` words into exact block quotas."""
-    words = round(target)
-    passes, more = divmod(words, size) if size else (0, 0)
-    full = size // block_words
-    step = int(rng.integers(1, max(2, full)))
-    while math.gcd(step, max(1, full)) > 1:
-        step = int(rng.integers(1, full))
+    """Divide ``target`` words of a source of ``size`` words into whole passes and a last part."""
+    passes, more = divmod(round(target), size) if size else (0, 0)
+    blocks = -(-size // block_words)
     return SourceQuota(
         size=size,
         target=target,
         passes=passes,
-        blocks=more // block_words,
-        rest=more % block_words,
-        full_blocks=full,
-        all_blocks=full + (size % block_words > 0),
-        step=step,
-        shift=int(rng.integers(0, max(1, full))),
+        more=more,
+        start=int(rng.integers(0, max(1, size))),
+        blocks=blocks,
+        drawn=passes * blocks + -(-more // block_words),
     )
 
 
@@ -134,26 +125,30 @@ SPANS = (
 
 
 def _draw(quotas: list[SourceQuota], ends: np.ndarray, block_words: int, seed: int) -> Callable:
-    """For each document: the words of it that drawn blocks cover, with shard and turn."""
+    """For each document: the words of it that the mix takes, with shard and turn."""
+
+    def parts(q: SourceQuota, before: int, size: int) -> Iterator[tuple[int, int, int]]:
+        """Place in the ring, first word and number of words of each part that is drawn as one."""
+        first = 0
+        while first < size:
+            place = (before + first - q.start) % q.size
+            words = size
+            if size > block_words:
+                words = min(size - first, block_words - place % block_words, q.size - place)
+            yield place, first, words
+            first += words
 
     def spans(source: int, before: int, size: int) -> list[tuple]:
         q, out = quotas[source], []
-        for block in range(before // block_words, -(-(before + size) // block_words)):
-            place = (block * q.step + q.shift) % q.full_blocks if block < q.full_blocks else block
-            first = max(before, block * block_words)
-            last = min(before + size, (block + 1) * block_words)
-            for epoch in range(q.passes + 1):
-                end = last
-                if epoch == q.passes:
-                    if place > q.blocks or (place == q.blocks and not q.rest):
-                        continue
-                    if place == q.blocks:
-                        end = min(last, block * block_words + q.rest)
-                if end > first:
-                    ticket = epoch * q.all_blocks + place
-                    shard = int(np.searchsorted(ends[:, source], ticket, side="right"))
-                    order = int(np.random.SeedSequence((seed, source, ticket)).generate_state(1)[0])
-                    out.append((epoch, shard, order, first - before, end - first))
+        for place, first, words in parts(q, before, size):
+            for epoch in range(q.passes + (place < q.more)):
+                taken = words
+                if epoch == q.passes and size > block_words:
+                    taken = min(words, q.more - place)
+                ticket = epoch * q.blocks + place // block_words
+                shard = int(np.searchsorted(ends[:, source], ticket, side="right"))
+                turn = int(np.random.SeedSequence((seed, source, epoch, place)).generate_state(1)[0])
+                out.append((epoch, shard, turn, first, taken))
         return out
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,8 +175,9 @@ def mix_sources(
     ``size`` is the text's number of words, ``source_size`` and ``target`` are
     those of its source, ``taken`` the words the mix takes, repeats counted, and
     ``spans`` the drawn runs of words: pass over the source, output shard,
-    random turn within the shard, first word and number of words. Each source gives exactly its target,
-    rounded to whole words. Null text has no words; null is a source of its own
+    random turn within the shard, first word and number of words. A document of
+    up to ``block_words`` words is taken whole or not at all, so a source misses its
+    target by less than a block. Null text has no words; null is a source of its own
     and sorts last. The same rows give the same mix in any order; rows equal in
     doc_id and text may swap their draws. An empty table gives no rows. The
     table of sources, one row each, is held by the driver.
@@ -220,7 +216,7 @@ def mix_sources(
 
 
 def _runs(text: str, size: int, spans: list[dict]) -> list[str]:
-    """The drawn parts of a text; blocks that follow each other in one pass give one part."""
+    """The drawn parts of a text; spans that follow each other in one pass give one part."""
     runs: list[list[int]] = []
     for span in sorted(spans, key=lambda s: (s["epoch"], s["start"])):
         start, end = span["start"], span["start"] + span["words"]
@@ -250,9 +246,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix as rows with the columns of ``docs``.
 
-    A document taken twice gives two rows, one not taken none. A document that
-    the edge of a drawn block cuts carries only its drawn words. Texts without
-    words are never drawn. ``options`` are those of ``mix_sources``.
+    A document taken twice gives two rows, one not taken none. Only a document
+    longer than a block can be cut, where the words drawn from its source begin
+    or end. Texts without words are never drawn. ``options`` are those of ``mix_sources``.
     """
     mixed = mix_sources(docs, **options).filter("taken > 0")
     rows = mixed.select("doc", "size", "spans")

@@ -55,6 +55,19 @@ def test_mix_meets_targets(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_mix_takes_whole_documents(spark):
+    rows = [(n, prose(n, 20 + n % 90), "en", f"s{n % 3}", 0) for n in range(600)]
+    docs = documents(spark, rows)
+    taken, target = defaultdict(int), {}
+    for r in mix_sources(docs, n_shards=5, block_words=128).collect():
+        assert r["taken"] in (0, r["size"], 2 * r["size"])
+        taken[r["doc"]["source"]] += r["taken"]
+        target[r["doc"]["source"]] = r["target"]
+    assert all(abs(taken[s] - target[s]) < 128 for s in target)
+    texts = {r[1] for r in rows}
+    assert all(r["text"] in texts for r in mixed_documents(docs, n_shards=5, block_words=128).collect())
+
+
 def test_every_document_is_packed(spark):
     rows = odd_rows()
     library = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
