@@ -215,21 +215,24 @@ def mix_sources(
     return placed.mapInArrow(_draw(quotas, ends, block_words, seed), f"{kinds}, {SPANS}")
 
 
-def _runs(text: str, size: int, spans: list[dict]) -> list[str]:
-    """The drawn parts of a text; spans that follow each other in one pass give one part."""
+def _runs(text: str, size: int, spans: list[dict]) -> list[tuple[str, int, int]]:
+    """The drawn parts of a text, with the shard and turn of their first spans.
+
+    Spans that follow each other in one pass give one part.
+    """
     runs: list[list[int]] = []
     for span in sorted(spans, key=lambda s: (s["epoch"], s["start"])):
         start, end = span["start"], span["start"] + span["words"]
         if runs and runs[-1][0] == span["epoch"] and runs[-1][2] == start:
             runs[-1][2] = end
         else:
-            runs.append([span["epoch"], start, end])
-    if all(start == 0 and end == size for _, start, end in runs):
-        return [text for _ in runs]
+            runs.append([span["epoch"], start, end, span["shard"], span["turn"]])
+    if all(start == 0 and end == size for _, start, end, *_ in runs):
+        return [(text, shard, turn) for *_, shard, turn in runs]
     words = [m.span() for m in re.finditer(WORD, text)]
     return [
-        text if end - start == size else text[words[start][0] : words[end - 1][1]]
-        for _, start, end in runs
+        (text if end - start == size else text[words[start][0] : words[end - 1][1]], shard, turn)
+        for _, start, end, shard, turn in runs
     ]
 
 
@@ -239,21 +242,25 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = [batch.column(c).to_pylist() for c in ("size", "spans")]
         parts = [_runs(*row) for row in zip(texts, *numbers, strict=True)]
         rows = pa.array([n for n, p in enumerate(parts) for _ in p], pa.int64())
-        docs = batch.column("doc").take(rows)
-        yield pa.record_batch([docs, pa.array([x for p in parts for x in p], pa.string())], ["doc", "part"])
+        columns = [
+            pa.array([x[n] for p in parts for x in p], kind)
+            for n, kind in enumerate((pa.string(), pa.int32(), pa.int64()))
+        ]
+        yield pa.record_batch([batch.column("doc").take(rows), *columns], ["doc", "part", "shard", "turn"])
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix as rows with the columns of ``docs``.
+def mixed_documents(docs: DataFrame, n_shards: int = N_SHARDS, **options) -> DataFrame:
+    """The mix as rows with the columns of ``docs``: one partition for each shard, in random order.
 
     A document taken twice gives two rows, one not taken none. Only a document
     longer than a block can be cut, where the words drawn from its source begin
-    or end. Texts without words are never drawn. ``options`` are those of ``mix_sources``.
+    or end; each part stays in the shard in which it begins. Texts without words
+    are never drawn. ``options`` are those of ``mix_sources``.
     """
-    mixed = mix_sources(docs, **options).filter("taken > 0")
+    mixed = mix_sources(docs, n_shards=n_shards, **options).filter("taken > 0")
     rows = mixed.select("doc", "size", "spans")
     kind = rows.schema["doc"].dataType.simpleString()
-    cut = rows.mapInArrow(_cut, f"doc {kind}, part string")
-    return cut.select(
-        *[F.col("part").alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns]
-    )
+    cut = rows.mapInArrow(_cut, f"doc {kind}, part string, shard int, turn long")
+    columns = [F.col("part").alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns]
+    dealt = cut.select(F.struct(*columns).alias("doc"), "shard", "turn").repartitionById(n_shards, F.col("shard"))
+    return dealt.sortWithinPartitions("turn").select("doc.*")

@@ -68,6 +68,21 @@ def test_mix_takes_whole_documents(spark):
     assert all(r["text"] in texts for r in mixed_documents(docs, n_shards=5, block_words=128).collect())
 
 
+def test_mix_is_dealt_to_shards_and_shuffled(spark):
+    rows = [(n, prose(n, 20 + n % 90), "en", f"s{n % 3}", 0) for n in range(600)]
+    docs = documents(spark, rows)
+    options = {"n_shards": 5, "block_words": 128}
+    spans = [(s, r["doc"]["doc_id"]) for r in mix_sources(docs, **options).collect() for s in r["spans"]]
+    want = defaultdict(list)
+    for span, doc_id in sorted(spans, key=lambda s: s[0]["turn"]):
+        want[span["shard"]].append(doc_id)
+    shards = mixed_documents(docs, **options).select("doc_id", "source").rdd.glom().collect()
+    assert [[r["doc_id"] for r in shard] for shard in shards] == [want[n] for n in range(5)]
+    for shard in shards:
+        changes = sum(a["source"] != b["source"] for a, b in zip(shard, shard[1:], strict=False))
+        assert changes > len(shard) / 3
+
+
 def test_every_document_is_packed(spark):
     rows = odd_rows()
     library = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
