@@ -78,11 +78,11 @@ def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spans of likely secrets in each document.
 
-    A document's source stands for its owner, and its source and language for
-    its repository.
+    A document's source stands for its owner, and the document itself for its
+    repository.
     """
     docs = read_table(spark, data_dir, "documents")
-    found = scan_secrets(docs, F.concat_ws("/", "source", "lang"), F.col("source"))
+    found = scan_secrets(docs, F.col("doc_id"), F.col("source"))
 
     def listed(spans):
         return F.array_join(

@@ -1,9 +1,9 @@
-"""Finding secrets, and telling one owner's live credentials from widely copied examples.
+"""Finding secrets, and telling live credentials from widely copied examples.
 
 Patterns find candidates in every text. The values found are then counted over
-the whole corpus: a value that many owners carry is an example from some manual,
-one that a single owner carries and that looks random is likely a live
-credential of that owner and gets a span of its own.
+the whole corpus: a value that many owners or many repositories carry is an
+example from some manual. One that few carry and that looks random is likely a
+live credential, perhaps in a copied file, and gets a span of its own.
 """
 
 from __future__ import annotations
@@ -35,14 +35,21 @@ KINDS = (
     ),
     Kind("access", r"(AKIA[A-Z0-9]{12,})", 16),
     Kind("hex", r"([0-9a-f]{32,})", 32),
-    # Prefixes with which providers mark their tokens; counted only when one owner has them.
+    # Prefixes with which providers mark their tokens; shown only as live secrets.
     Kind("prefixed", r"((?:gh[opsu]_|glpat-|xox[abp]-|sk_live_)[A-Za-z0-9_-]{16,})", 20, base=False),
 )
 LIVE = "live"
 
-MAX_OWNERS = 1
+# A value that more owners or more repositories carry is an example. A file with
+# a live secret may well have been copied a few times.
+MAX_OWNERS = 5
+MAX_REPOSITORIES = 20
 MIN_DISTINCT_CHARS = 8
-PLACEHOLDER = "(?i)example|sample|changeme|dummy|your|test|xxxx|1234567"
+# The hexadecimal values are how the MD5, SHA-1 and SHA-256 hashes of empty text begin.
+PLACEHOLDER = (
+    "(?i)example|sample|changeme|dummy|your|test|xxxx|1234567"
+    "|d41d8cd98f00b204|da39a3ee5e6b4b0d|e3b0c44298fc1c14"
+)
 
 
 def _found(kind: Kind) -> Column:
@@ -134,13 +141,17 @@ def scan_secrets(docs: DataFrame, repository: Column, owner: Column) -> DataFram
     """One row per row of ``docs``: doc_id and ``spans``, an array of (start, kind, end, secret).
 
     Spans come by start, then by kind: those of the base kinds of ``KINDS``, and
-    ``live`` spans over secrets, of any kind, that only one owner carries and
-    that look random. Starts and ends count code points. Null text counts as
+    ``live`` spans over secrets, of any kind, that look random and that at most
+    ``MAX_OWNERS`` owners and ``MAX_REPOSITORIES`` repositories carry. Starts and ends count code points. Null text counts as
     empty, a null owner or repository as one of its own; repeated rows count
     once for ownership; an empty table gives no rows; other columns are ignored.
     """
     candidates = find_candidates(docs, repository, owner)
-    live = secret_owners(candidates).filter(F.col("looks_live") & (F.col("n_owners") <= MAX_OWNERS))
+    live = secret_owners(candidates).filter(
+        F.col("looks_live")
+        & (F.col("n_owners") <= MAX_OWNERS)
+        & (F.col("n_repositories") <= MAX_REPOSITORIES)
+    )
     each = candidates.select("row", F.explode("spans").alias("span")).withColumn(
         "secret_hash", F.sha2("span.secret", 256)
     )
