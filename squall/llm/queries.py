@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from squall.llm.backoff_scores import score_documents
 from squall.llm.common import read_table
 from squall.llm.exact_dedup import duplicate_groups
+from squall.llm.lexical_search import build_index, search
 from squall.llm.mixing import mix_sources
 from squall.llm.near_dedup import near_duplicate_groups
 from squall.llm.packing import pack_documents
@@ -114,3 +115,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which crawled pages the site rules allow."""
     return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents closest in words to each benchmark item, to see which items the corpus gives away."""
+    index = build_index(read_table(spark, data_dir, "documents"))
+    return search(index, read_table(spark, data_dir, "benchmark"))
