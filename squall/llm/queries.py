@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall.llm.backoff_scores import score_documents
+from squall.llm.collocations import mine_phrases
 from squall.llm.common import read_table
 from squall.llm.exact_dedup import duplicate_groups
 from squall.llm.lexical_search import build_index, search
@@ -121,3 +122,8 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents closest in words to each benchmark item, to see which items the corpus gives away."""
     index = build_index(read_table(spark, data_dir, "documents"))
     return search(index, read_table(spark, data_dir, "benchmark"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word pairs and triples that belong together, for each language."""
+    return mine_phrases(read_table(spark, data_dir, "documents"))
