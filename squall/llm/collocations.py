@@ -3,8 +3,8 @@
 Texts are cut into pieces at punctuation and line ends. Every word of a piece starts
 one edge of a weighted de Bruijn graph: the pair it begins is the node, the word after
 that is where the edge leads. The last two words of a piece start shorter ones, which
-lead nowhere. So only edges are ever counted in the texts: a pair occurs as often as
-its node's edges together, and a word as often as all nodes that begin with it.
+lead nowhere. Only edges are ever counted in the texts: a pair occurs as often as
+its node's edges together, and a word as often as all edges that begin with it.
 
 Where a node passes on all that one edge brings to one other edge, the two lie on a
 passage that never branches. Such nodes are taken out of the graph, since their pairs
@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 
 from squall.llm.common import prepare, stored
 
-# Words whose edges a task counts at once. Word numbers then fit in WORD_BITS bits and
-# an edge in one integer.
-CHUNK_WORDS = 1 << 20
+# A task counts the edges of so many words at once, or fewer if half of all word numbers
+# are given out. Texts are read in parts that can use up no more than the other half.
+CHUNK_WORDS = 1 << 22
 WORD_BITS = 21
+PART_WORDS = 1 << WORD_BITS - 1
 
 # Rows per batch of counted edges.
 BATCH_ROWS = 1 << 16
@@ -40,13 +41,29 @@ PIECE_BYTES = bytes(
 
 
 def _count_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Edges (lang, node, next, n) of the texts (lang, text as bytes) of one task."""
+    """Edges (lang, node, next, n) of the texts (lang, text as bytes) of one task.
+
+    ``next`` is null for edges that lead nowhere. Edges that begin with the same word
+    are also added up, in a row with that word alone.
+    """
     low = (1 << WORD_BITS) - 1
 
     def edges() -> Iterator[pa.RecordBatch]:
-        words = pa.array([None, *list(numbers)[1:]], pa.binary()).cast(pa.string())
+        # Neighbours in alphabetical order share their beginnings, which the shuffle compresses.
+        words = np.array([b"", *list(numbers)[1:]], object)
+        order = np.argsort(words)
+        rank = np.empty(len(words), np.int64)
+        rank[order] = np.arange(len(words))
+        words = pa.array([None, *words[order][1:]], pa.binary()).cast(pa.string())
         for lang, found in keys.items():
-            found, times = np.unique(np.concatenate(found), return_counts=True)
+            found = np.concatenate(found)
+            found = rank[found >> 2 * WORD_BITS] << 2 * WORD_BITS | rank[found >> WORD_BITS & low] << WORD_BITS | rank[found & low]
+            found, times = np.unique(found, return_counts=True)
+            begun = np.bincount(found >> 2 * WORD_BITS, times).astype(np.int64)
+            held = np.flatnonzero(begun)
+            goes_on = (found >> WORD_BITS & low) > 0
+            found = np.concatenate((found[goes_on], held << 2 * WORD_BITS))
+            times = np.concatenate((times[goes_on], begun[held]))
             for start in range(0, len(found), BATCH_ROWS):
                 part = found[start : start + BATCH_ROWS]
                 first, second, third = (
@@ -66,16 +83,16 @@ def _count_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
             words = text.as_py().translate(PIECE_BYTES).replace(b".", b" . ").split()
-            for start in range(0, len(words), CHUNK_WORDS):
-                part = words[start : start + CHUNK_WORDS + 2]
+            for start in range(0, len(words), PART_WORDS):
+                part = words[start : start + PART_WORDS + 2]
                 ids = np.zeros(len(part) + 2, np.int64)
                 ids[: len(part)] = np.fromiter(map(numbers.__getitem__, part), np.int64, len(part))
-                here = min(CHUNK_WORDS, len(part))
+                here = min(PART_WORDS, len(part))
                 first, second, third = ids[:here], ids[1 : here + 1], ids[2 : here + 2]
                 third = np.where(second > 0, third, 0)
                 keys[lang].append((first << 2 * WORD_BITS | second << WORD_BITS | third)[first > 0])
                 size += here
-                if size >= CHUNK_WORDS:
+                if size >= CHUNK_WORDS or len(numbers) >= PART_WORDS:
                     yield from edges()
                     numbers, keys, size = fresh()
     yield from edges()
@@ -98,19 +115,20 @@ def phrase_counts(docs: DataFrame, min_count: int) -> DataFrame:
     texts = docs.where("text IS NOT NULL").select(
         F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text")
     )
-    counted = texts.mapInArrow(_count_edges, "lang string, node string, next string, n long")
-    edges = counted.repartition("lang", "node").groupBy("lang", "node", "next").agg(F.sum("n").alias("n"))
-    nodes = edges.groupBy("lang", "node").agg(F.sum("n").alias("n"))
-    words = nodes.groupBy("lang", _first("node", 1).alias("phrase")).agg(F.sum("n").alias("n"))
-    frequent = F.col("n") >= min_count
-    triples = edges.where(frequent & F.col("next").isNotNull()).select(
-        "lang", F.lit(3).alias("size"), F.concat_ws(" ", "node", "next").alias("phrase"), "n"
-    )
-    pairs = nodes.where(frequent & F.contains("node", F.lit(" "))).select(
-        "lang", F.lit(2).alias("size"), F.col("node").alias("phrase"), "n"
+    edges = texts.mapInArrow(_count_edges, "lang string, node string, next string, n long")
+    # Every edge counts for itself and, with an empty next, for its node; both meet in
+    # the one shuffle that brings a node's edges together.
+    node_only = F.array(F.lit(""))
+    counted = (
+        edges.repartition("lang", "node")
+        .withColumn("next", F.explode(F.when(F.col("next").isNull(), node_only).otherwise(F.array("next", F.lit("")))))
+        .groupBy("lang", "node", "next")
+        .agg(F.sum("n").alias("n"))
     )
-    words = words.select("lang", F.lit(1).alias("size"), "phrase", "n")
-    return stored(triples.unionByName(pairs).unionByName(words), "phrases")
+    phrase = F.when(F.col("next") == "", F.col("node")).otherwise(F.concat_ws(" ", "node", "next"))
+    found = counted.where((F.col("n") >= min_count) | ~F.contains("node", F.lit(" ")))
+    found = found.select("lang", phrase.alias("phrase"), "n")
+    return stored(found.select("lang", F.size(F.split("phrase", " ")).alias("size"), "phrase", "n"), "phrases")
 
 
 def _passages(triples: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:

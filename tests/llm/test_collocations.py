@@ -40,9 +40,9 @@ def mined(docs, min_count=10, top=2000):
             yield lang, rank, phrase.decode(), -a, l, r, totals[lang], -score
 
 
-@pytest.mark.parametrize("chunk_words", [1 << 20, 7])
-def test_same_as_counting_every_phrase(spark, monkeypatch, chunk_words):
-    monkeypatch.setattr(collocations, "CHUNK_WORDS", chunk_words)
+@pytest.mark.parametrize("part_words", [1 << 20, 7])
+def test_same_as_counting_every_phrase(spark, monkeypatch, part_words):
+    monkeypatch.setattr(collocations, "PART_WORDS", part_words)
     draw = random.Random(3)
     words = [f"W{int(draw.paretovariate(0.8))}" for _ in range(300)] + ["Éa", "x\x1cy", "a b"]
     docs = [
