@@ -31,6 +31,9 @@ CHUNK_WORDS = 1 << 22
 WORD_BITS = 21
 PART_WORDS = 1 << WORD_BITS - 1
 
+# A language's phrases are ranked in this many groups before the best of each meet.
+RANK_GROUPS = 64
+
 # Rows per batch of counted edges.
 BATCH_ROWS = 1 << 16
 
@@ -213,8 +216,10 @@ def mine_phrases(docs: DataFrame, min_count: int = 10, inside_percent: int = 50,
     weakest = cuts.groupBy("lang", "phrase", "a").agg(
         F.min(F.struct(F.expr("aa div lr").alias("score"), "cut", "l", "r")).alias("weakest")
     )
-    order = Window.partitionBy("lang").orderBy(F.desc("weakest.score"), F.desc("a"), "phrase")
-    ranked = weakest.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    ranked = weakest.withColumn("group", F.pmod(F.xxhash64("phrase"), F.lit(RANK_GROUPS)))
+    for groups in (["lang", "group"], ["lang"]):
+        order = Window.partitionBy(*groups).orderBy(F.desc("weakest.score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     totals = counts.where("size = 1").groupBy("lang").agg(F.sum("n").alias("n"))
     words = F.size(F.split("phrase", " "))
     return ranked.join(passages, ["lang", "phrase"], "left").join(totals, "lang").select(
