@@ -37,6 +37,16 @@ def parse_number(c: Column | str, must_fit: bool = False) -> Column:
     return F.when(c.rlike(NUMBER_PATTERN), text.cast(NUMBER_TYPE) if must_fit else text.try_cast(NUMBER_TYPE))
 
 
+def number_status(c: Column | str) -> Column:
+    """``number``, ``not a number`` or ``too large`` for a text, as ``parse_number`` sees it."""
+    number = parse_number(c)
+    return (
+        F.when(number.isNotNull(), F.lit("number"))
+        .when(_col(c).rlike(NUMBER_PATTERN), F.lit("too large"))
+        .when(_col(c).isNotNull(), F.lit("not a number"))
+    )
+
+
 def round_half_away(c: Column | str) -> Column:
     """Round a decimal to a whole number, halves away from zero."""
     return F.round(_col(c), 0)

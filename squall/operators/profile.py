@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from squall import schemas
-from squall.functions import damage_amount, damage_token_class, month_name, parse_storm_timestamp, parse_whole_number
+from squall.functions import damage_status, damage_token_class, month_name, parse_storm_timestamp, parse_whole_number
 from squall.functions.numbers import is_float_text, is_integer_text
 from squall.operators.clean import cast_coordinate
 
@@ -123,32 +123,23 @@ def distinct_counts(df: DataFrame, columns: list[str] | None = None, skip_empty:
 
 
 def approx_distinct_counts(
-    df: DataFrame, columns: list[str] | None = None, lg_config_k: int = 14, exact_below: int = 1000
+    df: DataFrame, columns: list[str] | None = None, lg_entries: int = 14
 ) -> DataFrame:
-    """Estimated distinct non-null values per column from HyperLogLog sketches.
-
-    One pass builds a sketch per column (``hll_sketch_agg``; with
-    ``lg_config_k=14`` the relative standard error is about 0.8%). Sketches
-    are merged from partial aggregates, so nothing but the fixed-size
-    sketches crosses the shuffle. Columns whose estimate is below
-    ``exact_below`` are then counted exactly (few values, so the second pass
-    is cheap), which makes small counts exact instead of merely close.
+    """Estimated distinct non-null values per column from theta sketches, in one pass.
+
+    A sketch keeps the smallest ``2 ** lg_entries`` hashes of a column's values. While
+    all of them fit, the count is exact; beyond that the relative standard error is
+    about 0.8% with 14. Tasks send only their sketches, which have a fixed size.
     """
     columns = columns or df.columns
-    aggs = [
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c).cast("string"), lg_config_k)).alias(f"approx_distinct_{i}")
-        for i, c in enumerate(columns)
-    ]
-    approx = _per_column(df.agg(*aggs), columns, {"approx_distinct": "double"})
-    small = [r["column_name"] for r in approx.where(F.col("approx_distinct") < exact_below).collect()]
-    if not small:
-        return approx
-    exact = distinct_counts(df, small).select(
-        "column_name", F.col("distinct_count").cast("double").alias("exact")
-    )
-    return approx.join(exact, "column_name", "left").select(
-        "column_name", F.coalesce("exact", "approx_distinct").alias("approx_distinct")
-    )
+
+    def estimate(c: str) -> Column:
+        # Sketches skip empty text, which is a value here, so they are given hashes.
+        value = F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c).cast("string")))
+        return F.theta_sketch_estimate(F.theta_sketch_agg(value, lg_entries))
+
+    aggs = [estimate(c).alias(f"approx_distinct_{i}") for i, c in enumerate(columns)]
+    return _per_column(df.agg(*aggs), columns, {"approx_distinct": "double"})
 
 
 def value_counts(df: DataFrame, col: str, out: str = "row_count") -> DataFrame:
@@ -278,12 +269,12 @@ def cast_checks(df: DataFrame) -> list[tuple[str, Column]]:
 
     A value fails when it is set and silver's conversion gives null; a damage
     token also fails when it has no unit and is not a number, which silver
-    turns into 0.
+    turns into 0, and when it is too large, which stops the silver build.
     """
     checks = [("YEAR", parse_whole_number("YEAR", "int").isNull())]
     checks += [(c, parse_storm_timestamp(c).isNull()) for c in schemas.DATETIME_COLUMNS]
     checks += [(c, parse_whole_number(c).isNull()) for c in schemas.COUNT_COLUMNS]
-    checks += [(c, damage_amount(c).isNull()) for c in schemas.DAMAGE_COLUMNS]
+    checks += [(c, damage_status(c) != "number") for c in schemas.DAMAGE_COLUMNS]
     checks += [(c, cast_coordinate(c).isNull()) for c in schemas.COORDINATE_COLUMNS]
     return [(c, F.col(c).isNotNull() & cond) for c, cond in checks]
 
@@ -306,12 +297,10 @@ def cast_failures(df: DataFrame, id_col: str = "EVENT_ID", file_col: str = "sour
     """One row per raw row and typed column whose value fails its conversion."""
     checks = cast_checks(df)
     items = [
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"), failed.alias("_failed"))
-        for c, failed in checks
+        F.when(failed, F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"))) for c, failed in checks
     ]
-    cells = df.select(F.col(id_col).alias("event_id"), F.col(file_col).alias("source_file"),
-                      F.inline(F.array(*items)))
-    return cells.where("_failed").drop("_failed")
+    return df.select(F.col(id_col).alias("event_id"), F.col(file_col).alias("source_file"),
+                     F.inline(F.array_compact(F.array(*items))))
 
 
 def year_consistency(df: DataFrame) -> DataFrame:

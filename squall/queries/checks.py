@@ -49,8 +49,10 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Event ids seen more than once in silver and in gold."""
-    return quality.check_unique(_layers(spark, data_dir), _rules(spark, data_dir)).select(
+    """Event ids seen more than once in silver and in gold, whatever other rules are declared."""
+    layers = _layers(spark, data_dir)
+    rules = [quality.Rule(i, model, "event_id", "unique") for i, model in enumerate(layers)]
+    return quality.check_unique(layers, rules).select(
         "model", "event_id", "row_count"
     )
 
@@ -97,9 +99,8 @@ _CELLS = (WITH_GOLD.rstrip() + ",\ncells AS (" + _cells(schemas.SILVER_MODEL, "s
 CHECK_NOT_NULL_SQL = _CELLS + """SELECT r.rule_id, r.model, r.column_name, c.event_id
 FROM quality_rules r JOIN cells c ON r.model = c.model AND r.column_name = c.column_name
 WHERE r.test = 'not_null' AND c.is_null"""
-CHECK_UNIQUE_SQL = _CELLS + """SELECT r.model, c.value AS event_id, count(*) AS row_count
-FROM quality_rules r JOIN cells c ON r.model = c.model AND r.column_name = c.column_name
-WHERE r.test = 'unique' AND c.value IS NOT NULL GROUP BY r.rule_id, r.model, c.value HAVING count(*) > 1"""
+CHECK_UNIQUE_SQL = _CELLS + """SELECT model, event_id, count(*) AS row_count FROM cells
+WHERE column_name = 'event_id' AND event_id IS NOT NULL GROUP BY model, event_id HAVING count(*) > 1"""
 CHECK_ACCEPTED_VALUES_SQL = _CELLS + """SELECT r.rule_id, r.model, r.column_name, c.value, count(*) AS row_count
 FROM quality_rules r JOIN cells c ON r.model = c.model AND r.column_name = c.column_name
 WHERE r.test = 'accepted_values' AND c.value IS NOT NULL AND NOT list_contains(r.accepted_values, c.value)

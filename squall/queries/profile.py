@@ -14,7 +14,7 @@ from squall.queries import inputs
 from squall.session import run_dir
 from squall.sources.tables import store
 from squall.queries.reference_sql import (
-    GOLD_ALL_CTE, MONTH_NAME_EXPR, WITH_GOLD, amount, damage, num, sql_list, ts, unit, whole,
+    GOLD_ALL_CTE, MONTH_NAME_EXPR, WITH_GOLD, amount, num, sql_list, ts, unit, whole,
 )
 
 
@@ -271,8 +271,8 @@ REDUNDANT_COLUMN_CHECK_SQL = """SELECT *, distinct_a = distinct_b AND distinct_b
 
 def _damage_class_sql(v: str) -> str:
     return (f"CASE WHEN {v} IS NULL THEN 'null' WHEN {v} = '0.00K' THEN '0.00K' "
-            f"WHEN {damage(v)} = 0 THEN 'other_zero' "
-            f"WHEN {unit(v)} IS NOT NULL AND {damage(v)} IS NOT NULL THEN {unit(v)} ELSE 'other' END")
+            f"WHEN {amount(v)} = 0 THEN 'other_zero' "
+            f"WHEN {unit(v)} IS NOT NULL AND {amount(v)} IS NOT NULL THEN {unit(v)} ELSE 'other' END")
 
 
 DAMAGE_TOKEN_DISTRIBUTION_SQL = f"""SELECT column_name, token_class, count(*) AS token_count,

@@ -93,6 +93,20 @@ def test_incremental_equals_full_for_odd_deliveries(spark, data_root, scratch, f
     assert got == compare.rows_of_spark(loads.full_refresh(storm, landing, rules, f"{scratch}/full"))
 
 
+def test_file_that_returns_to_an_earlier_version(spark, data_root, scratch):
+    storm, _, rules = _inputs(spark, data_root)
+    storm = storm.limit(20)
+    path = "a/x_d2031_c20310101.csv"
+    for state in ("TEXAS", "OHIO", "TEXAS"):
+        landing = _staged(spark, {path: [("1", state)], "b/y_d2032_c20320101.csv": [("2", "IOWA")]})
+        got = loads.incremental_year_load(storm, landing, f"{scratch}/inc")
+        assert [row.state for row in got.where("event_id = '1'").collect()] == [state]
+    assert compare.rows_of_spark(got) == compare.rows_of_spark(
+        loads.full_refresh(storm, landing, rules, f"{scratch}/full"))
+    ledger = {(row.file_path, row.load_no) for row in loads.current_files(spark, f"{scratch}/inc").collect()}
+    assert ledger == {(path, 3), ("b/y_d2032_c20320101.csv", 1)}
+
+
 def test_merge_is_newest_version_and_idempotent(spark, data_root, scratch):
     storm, landing, _ = _inputs(spark, data_root)
     first = compare.rows_of_spark(loads.merge_revised_events(storm, landing, scratch))
