@@ -12,17 +12,16 @@ from squall.plans.layers import build_gold, build_silver, silver_of
 from squall.queries import inputs
 from squall.queries.layers import LATEST_GOLD_SQL
 from squall.queries.reference_sql import SILVER_CTE, WITH_GOLD
-from squall.session import run_dir
+from squall.session import table_dir
 from squall.sources.staged import land_staged_files
-from squall.sources.tables import store
+from squall.sources.tables import materialize_layer
 
 
 def _layers(spark: SparkSession, data_dir: str, stored: bool = False) -> dict[str, DataFrame]:
     silver = build_silver(inputs.raw(spark, data_dir))
     if stored:
-        root = run_dir(spark, "checked_layers")
-        silver = store(silver, f"{root}/{schemas.SILVER_MODEL}")
-        gold = store(build_gold(silver), f"{root}/{schemas.GOLD_MODEL}")
+        silver = materialize_layer(silver, table_dir(spark, "checked_silver", data_dir))
+        gold = materialize_layer(build_gold(silver), table_dir(spark, "checked_gold", data_dir))
     else:
         gold = build_gold(silver)
     return {schemas.SILVER_MODEL: silver, schemas.GOLD_MODEL: gold}
@@ -40,7 +39,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = _layers(spark, data_dir, stored=True)
     report = quality.quality_report(tables, _rules(spark, data_dir))
-    return store(report, f"{run_dir(spark, 'quality_report')}/quality_report")
+    return materialize_layer(report, table_dir(spark, "quality_report", data_dir))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,13 +75,13 @@ def publish_checked_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows that break no rule are stored as the published table, all others as
     the quarantine table with the ids of the rules they break. Returns both.
     """
-    raw, root = inputs.raw(spark, data_dir), run_dir(spark, "publish_checked_gold")
-    latest = store(build_gold(clean.dedup_events(silver_of(raw))), f"{root}/latest")
+    raw, root = inputs.raw(spark, data_dir), table_dir(spark, "publish_checked_gold", data_dir)
+    latest = materialize_layer(build_gold(clean.dedup_events(silver_of(raw))), f"{root}/latest")
     tables = {schemas.SILVER_MODEL: build_silver(raw), schemas.GOLD_MODEL: latest}
     checked = quality.flag_broken_rules(latest, schemas.GOLD_MODEL, tables, _rules(spark, data_dir))
     passes = F.size("failed_rules") == 0
-    published = store(checked.where(passes).drop("failed_rules"), f"{root}/published")
-    quarantine = store(checked.where(~passes), f"{root}/quarantine")
+    published = materialize_layer(checked.where(passes).drop("failed_rules"), f"{root}/published")
+    quarantine = materialize_layer(checked.where(~passes), f"{root}/quarantine")
     return published.withColumn("failed_rules", F.array().cast("array<bigint>")).unionByName(quarantine)
 
 

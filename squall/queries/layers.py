@@ -21,11 +21,11 @@ from squall.queries import inputs
 from squall.queries.reference_sql import (
     GOLD_ALL_CTE, SILVER_CTE, STATE_FILTER_CONDITION, WITH_GOLD, gold_select, silver_select, sql_list,
 )
-from squall.session import run_dir
-from squall.sources.tables import store
+from squall.session import table_dir
+from squall.sources.tables import materialize_layer
 
-def _store_layer(df: DataFrame, spark: SparkSession, name: str, columns: list[str]) -> DataFrame:
-    stored = store(df, f"{run_dir(spark, name)}/{name}", partition_by=["source_year"])
+def _store_layer(df: DataFrame, data_dir: str, name: str, columns: list[str]) -> DataFrame:
+    stored = materialize_layer(df, table_dir(df.sparkSession, name, data_dir), partition_by=["source_year"])
     return stored.select(*columns)
 
 
@@ -34,7 +34,7 @@ def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = inputs.raw(spark, data_dir)
     silver = silver_rows(raw, carry=["source_file"])
     silver = silver.withColumn("source_year", clean.file_year("source_file")).drop("source_file")
-    return _store_layer(silver, spark, "silver_storm_events", schemas.SILVER_COLUMNS)
+    return _store_layer(silver, data_dir, "silver_storm_events", schemas.SILVER_COLUMNS)
 
 
 def build_silver_whole_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def _gold_job(spark: SparkSession, data_dir: str, scope: str, name: str) -> Data
     silver = silver_rows(raw, carry=["source_file"])
     gold = gold_rows(silver, scope=scope, carry=["source_file"])
     gold = gold.withColumn("source_year", clean.file_year("source_file")).drop("source_file")
-    return _store_layer(gold, spark, name, schemas.GOLD_COLUMNS)
+    return _store_layer(gold, data_dir, name, schemas.GOLD_COLUMNS)
 
 
 def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +144,7 @@ def dropped_places(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each event with its period of validity, stored as a table."""
     versions = history.event_history(silver_of(inputs.raw(spark, data_dir)))
-    return store(versions, f"{run_dir(spark, 'event_history')}/event_history")
+    return materialize_layer(versions, table_dir(spark, "event_history", data_dir))
 
 
 def flag_template_narratives(spark: SparkSession, data_dir: str, min_repeats: int = 10) -> DataFrame:

@@ -1,6 +1,6 @@
 """Landing and load jobs: staged files into raw, full and incremental
-rebuilds, and the upsert of revised events. Each run stores its tables in a
-fresh folder under the session's shared folder."""
+rebuilds, and the upsert of revised events. Loads start from the given tables, so each
+run keeps its own in a fresh folder under the session's shared folder."""
 
 from __future__ import annotations
 
@@ -9,18 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from squall import schemas
 from squall.plans import loads
 from squall.queries import inputs
-from squall.session import run_dir
+from squall.session import run_dir, table_dir
 from squall.sources import staged
-from squall.sources.tables import read_table, write_table
+from squall.sources.tables import materialize_layer
 
 
 def land_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every staged CSV file into the raw table, partitioned by source year."""
     landed = staged.land_staged_files(inputs.table(spark, data_dir, "landing_files"))
-    path = f"{run_dir(spark, 'land_staged_files')}/raw"
-    write_table(landed, path, ["source_year"])
     cols = schemas.SOURCE_COLUMNS + ["source_file", "source_year", "source_stamp"]
-    return read_table(spark, path, schemas.LANDED_SCHEMA).select(*cols)
+    return materialize_layer(landed, table_dir(spark, "landed_files", data_dir), ["source_year"]).select(*cols)
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from squall.operators import history
 from squall.operators import profile as ops
 from squall.plans.layers import build_gold, build_silver
 from squall.queries import inputs
-from squall.session import run_dir
-from squall.sources.tables import store
+from squall.session import table_dir
+from squall.sources.tables import materialize_layer
 from squall.queries.reference_sql import (
     GOLD_ALL_CTE, MONTH_NAME_EXPR, WITH_GOLD, amount, num, sql_list, ts, unit, whole,
 )
@@ -172,8 +172,7 @@ def layer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Silver is stored once; both gold variants are derived from the stored
     table, so the raw text is parsed a single time.
     """
-    silver = store(build_silver(inputs.raw(spark, data_dir)),
-                   f"{run_dir(spark, 'layer_summary')}/silver_storm_events")
+    silver = materialize_layer(build_silver(inputs.raw(spark, data_dir)), table_dir(spark, "summary_silver", data_dir))
     layers = [
         ("silver", silver.withColumn("financial_impact_usd", F.lit(None).cast("decimal(18,2)"))
          .withColumn("severity_risk_score", F.lit(None).cast("decimal(18,2)"))),

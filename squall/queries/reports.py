@@ -16,8 +16,8 @@ from squall.plans.layers import build_gold, silver_of
 from squall.queries import inputs
 from squall.queries.layers import LATEST_GOLD_SQL
 from squall.queries.reference_sql import SILVER_CTE, WITH_GOLD
-from squall.session import run_dir
-from squall.sources.tables import store
+from squall.session import table_dir
+from squall.sources.tables import materialize_layer
 
 
 def events_by_state(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -128,7 +128,7 @@ def top_risk_events(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
     The ranking makes two passes over gold (the score threshold, then the
     rows above it), so gold is stored once and both passes read it.
     """
-    gold = store(inputs.gold(spark, data_dir), f"{run_dir(spark, 'top_risk_events')}/gold_storm_events")
+    gold = materialize_layer(inputs.gold(spark, data_dir), table_dir(spark, "top_risk_gold", data_dir))
     return ops.top_risk_events(gold, n)
 
 
@@ -167,7 +167,7 @@ def dashboard_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     and the ten answers read only the stored columns they need; each answer
     is a small grouped result, so the union stays small.
     """
-    gold = store(inputs.gold(spark, data_dir), f"{run_dir(spark, 'dashboard_questions')}/gold_storm_events")
+    gold = materialize_layer(inputs.gold(spark, data_dir), table_dir(spark, "dashboard_gold", data_dir))
 
     def part(q: int, label: str, df: DataFrame, item, value, extra=None) -> DataFrame:
         return df.select(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -49,6 +50,11 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+def table_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The lasting folder, under the shared folder, of the table ``name`` built from ``source``."""
+    return f"{shared_dir(spark)}/squall/tables/{name}-{hashlib.md5(source.encode()).hexdigest()[:12]}"
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of the job ``name``."""
     return f"{shared_dir(spark)}/squall/{name}-{uuid.uuid4().hex[:12]}"

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
@@ -53,5 +54,65 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def materialize_layer(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Store a layer as a rebuilt Parquet table and return the stored table."""
-    return store(df, path, partition_by)
+    """Rebuild the table at ``path`` from ``df`` and return it.
+
+    The table has two slots. A rebuild writes the one that isn't current and then makes
+    it so by an entry in the table's log, written last. Readers therefore see the old rows
+    or the new ones, never half a table; a stopped rebuild changes nothing; and no more than
+    two copies are kept. ``df`` may read the table itself. One rebuild runs at a time, and
+    whoever reads the table across two rebuilds has to open it again.
+    """
+    spark = df.sparkSession
+    slot = 1 - current_slots(spark, path).get(0, 1)
+    stored = store(df, f"{path}/slot={slot}", partition_by)
+    _make_current(spark, path, {0: slot})
+    return stored
+
+
+def current_slots(spark: SparkSession, path: str) -> dict[int, int]:
+    """The current slot of each bucket of the table at ``path``; a layer has the one bucket 0."""
+    log = f"{path}/_log"
+    if not table_exists(spark, log):
+        return {}
+    return dict(read_table(spark, log).groupBy("bucket").agg(F.max_by("slot", "entry")).collect())
+
+
+def _make_current(spark: SparkSession, path: str, slots: dict[int, int]) -> None:
+    log = f"{path}/_log"
+    entry = read_table(spark, log).agg(F.max("entry")).first()[0] + 1 if table_exists(spark, log) else 0
+    rows = [(bucket, slot, entry) for bucket, slot in slots.items()]
+    write_table(spark.createDataFrame(rows, "bucket int, slot int, entry bigint").coalesce(1), log, mode="append")
+
+
+def bucket_of(key: str, buckets: int) -> Column:
+    """The bucket, from 0, that rows with this key lie in."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def _slot_of(bucket: str, slots: dict[int, int]) -> Column:
+    """The slot that ``slots`` gives a row's bucket, -1 for buckets that it doesn't list."""
+    listed = [F.lit(slots.get(i, -1)) for i in range(max(slots, default=0) + 1)]
+    return F.coalesce(F.get(F.array(*listed), F.col(bucket)), F.lit(-1))
+
+
+def write_buckets(df: DataFrame, path: str, touched: list[int]) -> None:
+    """Replace the ``touched`` buckets of the table at ``path`` by the rows of ``df``.
+
+    ``df`` has a column ``bucket`` and rows in each of them. Other buckets stay as they
+    are. Like a layer, every bucket has two slots, so ``df`` may read the table itself.
+    """
+    current = current_slots(df.sparkSession, path)
+    slots = {bucket: 1 - current.get(bucket, 1) for bucket in touched}
+    rows = df.repartition("bucket").withColumn("slot", _slot_of("bucket", slots))
+    write_table(rows, f"{path}/rows", ["bucket", "slot"], replace_partitions=True)
+    _make_current(df.sparkSession, path, slots)
+
+
+def read_buckets(spark: SparkSession, path: str, schema: T.StructType, only: list[int] | None = None) -> DataFrame:
+    """The current rows of the table at ``path``, or of some of its buckets. Other files aren't read."""
+    slots = {b: slot for b, slot in current_slots(spark, path).items() if only is None or b in only}
+    if not slots:
+        return spark.createDataFrame([], schema)
+    placed = T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType()), T.StructField("slot", T.IntegerType())])
+    rows = read_table(spark, f"{path}/rows", placed)
+    return rows.where(F.col("slot") == _slot_of("bucket", slots)).select(*schema.names)

@@ -12,6 +12,7 @@ from squall import schemas
 from squall.operators import clean
 from squall.plans import loads
 from squall.plans.layers import build_gold, build_silver, silver_of
+from squall.sources import tables
 from squall.sources.staged import land_staged_files, landed_with_path, read_stage
 from squall.streaming.arrival import arrival_stream
 from tests import compare
@@ -116,17 +117,38 @@ def test_merge_is_newest_version_and_idempotent(spark, data_root, scratch):
     assert first == second == compare.rows_of_spark(clean.dedup_events(everything))
 
 
-def test_merge_rerun_after_stop_before_commit(spark, data_root, scratch):
+def test_merge_rewrites_only_touched_buckets_and_survives_a_stop(spark, data_root, scratch):
     storm, landing, _ = _inputs(spark, data_root)
-    first = compare.rows_of_spark(loads.merge_revised_events(storm, landing, scratch))
+    loads.merge_revised_events(storm, landing, scratch)
     table = f"{scratch}/current_events"
-    # A stop after the next version's rows were written, before it was logged.
-    partial = loads.read_table(spark, f"{table}/version=0").limit(3)
-    loads.write_table(partial, f"{table}/version=1")
-    assert loads.current_version(spark, table) == 0
-    second = compare.rows_of_spark(loads.merge_revised_events(storm, landing, scratch))
-    assert second == first
-    assert loads.current_version(spark, table) == 1
+    before = tables.current_slots(spark, table)
+    revised = _staged(spark, {"a/x_d2031_c20990101.csv": [("made-up-1", "TEXAS"), ("made-up-2", "OHIO")]})
+    # A stop after a touched bucket's new rows were written, before they were made current.
+    ids = spark.createDataFrame([("made-up-1",), ("made-up-2",)], "event_id string")
+    touched = {row[0] for row in ids.select(tables.bucket_of("event_id", 64)).collect()}
+    first = min(touched)
+    half = spark.createDataFrame([("half", first, 1 - before[first])], "event_id string, bucket int, slot int")
+    tables.write_table(half, f"{table}/rows", ["bucket", "slot"], replace_partitions=True)
+    same = loads.merge_revised_events(storm, landing.limit(0), scratch)
+    assert same.where("event_id = 'half'").count() == 0 and tables.current_slots(spark, table) == before
+    n = same.count()
+    merged = loads.merge_revised_events(storm, revised, scratch)
+    assert merged.count() == n + 2 and merged.where("event_id like 'made-up-%'").count() == 2
+    after = tables.current_slots(spark, table)
+    assert {bucket for bucket in after if after[bucket] != before.get(bucket)} == touched
+
+
+def test_a_rebuilt_layer_replaces_the_last_one(spark, scratch):
+    path = f"{scratch}/layer"
+    first = tables.materialize_layer(spark.range(5).withColumn("part", F.col("id") % 2), path, ["part"])
+    # The next build reads the table it replaces.
+    second = tables.materialize_layer(first.where("id > 1"), path, ["part"])
+    assert (first.count(), second.count()) == (5, 3)
+    # A stop half-way through a build leaves the second one current.
+    tables.write_table(spark.range(1).withColumn("part", F.lit(0)), f"{path}/slot=0", ["part"])
+    assert tables.current_slots(spark, path) == {0: 1}
+    assert tables.materialize_layer(second.where("id > 9"), path, ["part"]).count() == 0
+    assert sorted(name for name in os.listdir(path) if name.startswith("slot")) == ["slot=0", "slot=1"]
 
 
 def test_dedup_keeps_newest_stamp(spark):
