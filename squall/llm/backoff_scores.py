@@ -13,11 +13,10 @@ by the rare word, where that word's own count is found too.
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
@@ -47,7 +46,6 @@ PAIR, FOLLOWS, LEADS, ALONE = range(4)
 # from row to row comes last, which compresses well. A row of kind ALONE has the
 # document's number of words in ``n``.
 PARTS = "doc_id long, alone double, n long, key long, place long"
-ROWS_AT_ONCE = 50_000
 
 
 def _words(text: str) -> list[bytes]:
@@ -59,30 +57,45 @@ def _rare(word: bytes) -> int:
     return (xxhash.xxh64_intdigest(word) >> 3) - (1 << 61)
 
 
-def _counted(items: Callable[[str], list]) -> Callable[[Iterator], Iterator]:
-    """Count the items of whole batches, so frequent ones are combined before the shuffle."""
+class Numbers(dict):
+    """Numbers of the known words; any other word gets its rare number."""
+
+    def __missing__(self, word: bytes) -> int:
+        return _rare(word)
+
+    def of(self, text: str) -> np.ndarray:
+        """The text's words as numbers."""
+        words = _words(text)
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: Counter = Counter()
-            for text in batch.column("text"):
-                found.update(items(text.as_py()))
-            yield pa.record_batch([pa.array(found.keys()), pa.array(found.values(), pa.int64())], ["item", "n"])
 
-    return run
+def _items(items: object, n: object) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(items), pa.array(n, pa.int64())], ["item", "n"])
 
 
-def count_items(texts: DataFrame, items: Callable[[str], list], kind: str) -> DataFrame:
-    """(item, n) over all texts; ``items`` lists those of one text."""
-    parts = texts.mapInArrow(_counted(items), f"item {kind}, n long")
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the words of whole batches, so frequent ones are combined before the shuffle."""
+    for batch in batches:
+        found: Counter = Counter()
+        for text in batch.column("text"):
+            found.update(_words(text.as_py()))
+        yield _items(found.keys(), found.values())
+
+
+def count_items(texts: DataFrame, count: Callable[[Iterator], Iterator], kind: str) -> DataFrame:
+    """(item, n) over all texts; ``count`` counts those of each batch."""
+    parts = texts.mapInArrow(count, f"item {kind}, n long")
     return parts.filter("item is not null").groupBy("item").agg(F.sum("n").alias("n"))
 
 
-def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    names = [part.split()[0] for part in PARTS.split(", ")]
-    kinds = [pa.float64() if name == "alone" else pa.int64() for name in names]
-    columns = list(zip(*rows, strict=True)) or [()] * len(names)
-    return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+def _distinct(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct rows of ``columns`` and how often each occurs."""
+    order = np.lexsort(columns)
+    columns = [column[order] for column in columns]
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    starts = np.flatnonzero(new)
+    return [column[starts] for column in columns], np.diff(starts, append=len(order))
 
 
 def _looked_up(total: int) -> Column:
@@ -115,57 +128,70 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
     texts, spark = docs.select("text"), docs.sparkSession
-    words = stored(count_items(texts, _words, "binary"), "word-counts")
+    words = stored(count_items(texts, _word_counts, "binary"), "word-counts")
     total = words.agg(F.sum("n")).first()[0] or 0
     known = words.orderBy(F.desc("n"), "item").limit(KNOWN_WORDS).toArrow()
     # The most frequent words get the smallest numbers, which compress well in the shuffle.
-    number = spark.sparkContext.broadcast({w: n for n, w in enumerate(known["item"].to_pylist())})
-    counts = known["n"].to_pylist()
-    n_common = sum(n >= COMMON_WORD * total for n in counts)
+    number = spark.sparkContext.broadcast(Numbers({w: n for n, w in enumerate(known["item"].to_pylist())}))
+    counts = known["n"].to_numpy()
+    n_common = int((counts >= COMMON_WORD * total).sum())
 
-    def pairs(text: str) -> list[int]:
-        numbers = [number.value.get(word, START) for word in _words(text)]
-        return [a << WORD_BITS | b for a, b in pairwise(numbers) if a < n_common and b < n_common]
+    def pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # A number that isn't common parts the texts.
+            ids = [part for text in batch.column("text") for part in (number.value.of(text.as_py()), [START])]
+            ids = np.concatenate([[START], *ids]).astype(np.int64)
+            common = (ids >= 0) & (ids < n_common)
+            both = common[:-1] & common[1:]
+            yield _items(*np.unique(ids[:-1][both] << WORD_BITS | ids[1:][both], return_counts=True))
 
     common = stored(
-        count_items(texts, pairs, "long").filter(F.col("n") >= max(MIN_PAIR_COUNT, COMMON_PAIR * total)),
+        count_items(texts, pair_counts, "long").filter(F.col("n") >= max(MIN_PAIR_COUNT, COMMON_PAIR * total)),
         "common-pairs",
-    ).toArrow()
-    scores = {
-        pair: math.log(n / counts[pair >> WORD_BITS])
-        for pair, n in zip(common["item"].to_pylist(), common["n"].to_pylist(), strict=True)
-    }
-    first = [math.log(BACKOFF * n / total) for n in counts]
-    known_scores = spark.sparkContext.broadcast((scores, first))
+    ).orderBy("item").toArrow()
+    common_pairs = common["item"].to_numpy()
+    scores = np.log(common["n"].to_numpy() / counts[common_pairs >> WORD_BITS])
+    known_scores = spark.sparkContext.broadcast((common_pairs, scores, np.log(BACKOFF * counts / max(total, 1))))
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each document a row for each pair to look up, and one for all its other words."""
-        numbers, (scores, first) = number.value, known_scores.value
+        numbers, (common_pairs, scores, first) = number.value, known_scores.value
         for batch in batches:
-            rows: list[tuple] = []
-            for row, (doc_id, text) in enumerate(zip(*(c.to_pylist() for c in batch.columns), strict=True)):
-                found, alone, before, words = [], 0.0, START, _words(text)
-                for word in words:
-                    at = numbers.get(word)
-                    if at is None:
-                        at = _rare(word)
-                        found.append((at, before << 2 | FOLLOWS))
-                    if before < 0:
-                        found.append((before, at << 2 | LEADS))
-                    elif at >= 0:
-                        pair = before << WORD_BITS | at
-                        score = first[at] if before == START else scores.get(pair)
-                        if score is None:
-                            found.append((pair, PAIR))
-                        else:
-                            alone += score
-                    before = at
-                rows.append((doc_id, alone, len(words), -1 - row, ALONE))
-                rows += [(doc_id, 0.0, n, *item) for item, n in Counter(found).items()]
-                if len(rows) >= ROWS_AT_ONCE:
-                    yield _batch(rows)
-                    rows = []
-            yield _batch(rows)
+            texts = [numbers.of(text.as_py()) for text in batch.column("text")]
+            sizes = np.array([len(ids) for ids in texts], np.int64)
+            at = np.concatenate([np.zeros(0, np.int64), *texts])
+            doc = np.repeat(np.arange(len(sizes)), sizes)
+            before = np.concatenate(([START], at[:-1]))[: len(at)]
+            before[(np.cumsum(sizes) - sizes)[sizes > 0]] = START
+
+            begins = (before == START) & (at >= 0)
+            alone = np.zeros(len(sizes))
+            alone += np.bincount(doc[begins], first[at[begins]], len(sizes))
+            known = (before >= 0) & (at >= 0) & ~begins
+            # A batch has few enough documents for their numbers to fit above a pair.
+            of_doc = doc[known] << 2 * WORD_BITS | before[known] << WORD_BITS | at[known]
+            of_doc, pair_n = np.unique(of_doc, return_counts=True)
+            pair_doc, pair = of_doc >> 2 * WORD_BITS, of_doc & (1 << 2 * WORD_BITS) - 1
+            place = np.searchsorted(common_pairs, pair)
+            found = place < len(common_pairs)
+            found[found] = common_pairs[place[found]] == pair[found]
+            alone += np.bincount(pair_doc[found], scores[place[found]] * pair_n[found], len(sizes))
+
+            follows, leads = at < 0, before < 0
+            (rare, other, rare_doc), rare_n = _distinct(
+                np.concatenate((at[follows], before[leads])),
+                np.concatenate((before[follows] << 2 | FOLLOWS, at[leads] << 2 | LEADS)),
+                np.concatenate((doc[follows], doc[leads])),
+            )
+            rows, looked_up = np.arange(len(sizes)), ~found
+            docs = np.concatenate((rows, pair_doc[looked_up], rare_doc))
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column("doc_id").take(pa.array(docs)),
+                "alone": np.concatenate((alone, np.zeros(len(docs) - len(rows)))),
+                "n": np.concatenate((sizes, pair_n[looked_up], rare_n)),
+                "key": np.concatenate((-1 - rows, pair[looked_up], rare)),
+                "place": np.concatenate((np.full(len(rows), ALONE), np.full(looked_up.sum(), PAIR), other)),
+            })
 
     role = F.col("place").bitwiseAND(F.lit(3))
     follows = F.when(role == FOLLOWS, F.col("n"))
@@ -177,7 +203,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         .withColumns({"role": role, "other": F.shiftright("place", 2)})
     )
     numbered = F.broadcast(  # at most KNOWN_WORDS rows
-        spark.createDataFrame(list(enumerate(counts)), "word long, word_n long")
+        spark.createDataFrame(list(enumerate(counts.tolist())), "word long, word_n long")
     )
     is_pair, is_alone = F.col("role") == PAIR, F.col("role") == ALONE
     before = F.when(is_pair, F.shiftright("key", WORD_BITS)).when(F.col("role") == FOLLOWS, F.col("other"))
