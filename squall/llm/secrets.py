@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from squall.llm.common import stored, text_of
@@ -52,128 +52,113 @@ PLACEHOLDER = (
 )
 
 
-def _found(kind: Kind) -> Column:
-    """All matches of a kind in ``text``, as (kind, start, end, secret), in code points.
+def looks_live(secret: Column) -> Column:
+    """Whether a value is varied, mixes letters and digits, and names no placeholder."""
+    return (
+        (F.size(F.array_distinct(F.split(secret, ""))) >= MIN_DISTINCT_CHARS)
+        & secret.rlike("[0-9]")
+        & secret.rlike("[A-Za-z]")
+        & ~secret.rlike(PLACEHOLDER)
+    )
+
 
-    The text between the matches gives their places. Texts without a match
-    aren't split.
+def _found(number: int, kind: Kind) -> Column:
+    """All matches of a kind in ``text``, in order, without the secrets themselves.
+
+    ``gap`` is the number of code points between a match and the one before it. Texts
+    without a match aren't split.
     """
     pattern = F.lit(kind.pattern)
-    return F.when(
-        F.col("text").rlike(kind.pattern),
-        F.struct(
-            F.regexp_extract_all("text", pattern, F.lit(0)).alias("matches"),
-            F.regexp_extract_all("text", pattern, F.lit(1)).alias("secrets"),
-            F.transform(F.split("text", kind.pattern, -1), F.length).alias("gaps"),
-        ),
+    matches = F.arrays_zip(
+        F.regexp_extract_all("text", pattern, F.lit(0)).alias("match"),
+        F.regexp_extract_all("text", pattern, F.lit(1)).alias("secret"),
+        F.split("text", kind.pattern, -1).alias("before"),
     )
 
+    def described(match: Column, i: Column) -> Column:
+        return F.struct(
+            F.lit(number).alias("kind"),
+            i.alias("place"),
+            F.length(match["before"]).alias("gap"),
+            F.length(match["match"]).alias("length"),
+            F.length(match["secret"]).alias("secret_length"),
+            F.sha2(match["secret"], 256).alias("secret_hash"),
+            looks_live(match["secret"]).alias("looks_live"),
+        )
+
+    # What follows the last match has no match of its own.
+    return F.when(F.col("text").rlike(kind.pattern), F.filter(F.transform(matches, described), lambda m: m["length"] > 0))
 
-def _spans(number: int, kind: Kind) -> Column:
-    """The matches of one kind that are long enough, from the stored parts of ``_found``."""
-    found = F.col(kind.name)
-    kinds = "struct<at:int,spans:array<struct<start:int,kind:int,end:int,secret:string>>>"
-    # Places add up from match to match, so one pass over the matches finds them all.
-    walked = F.aggregate(
-        F.arrays_zip(found["matches"], found["secrets"], found["gaps"]),
-        F.struct(F.lit(0).alias("at"), F.array().alias("spans")).cast(kinds),
-        lambda done, part: F.struct(
-            (done["at"] + part["gaps"] + F.coalesce(F.length(part["matches"]), F.lit(0))).alias("at"),
-            F.when(
-                F.length(part["secrets"]) >= kind.least,
-                F.concat(
-                    done["spans"],
-                    F.array(
-                        F.struct(
-                            (done["at"] + part["gaps"]).alias("start"),
-                            F.lit(number).alias("kind"),
-                            (done["at"] + part["gaps"] + F.length(part["matches"])).alias("end"),
-                            part["secrets"].alias("secret"),
-                        )
-                    ),
-                ),
-            )
-            .otherwise(done["spans"])
-            .alias("spans"),
-        ).cast(kinds),
-        lambda done: done["spans"],
-    )
-    return F.coalesce(walked, F.array().cast(kinds[len("struct<at:int,spans:") : -1]))
 
+def find_candidates(docs: DataFrame, repository: Column, owner: Column) -> tuple[DataFrame, DataFrame]:
+    """Store the rows of ``docs`` and their candidate secrets, which are kept as hashes only.
 
-def find_candidates(docs: DataFrame, repository: Column, owner: Column) -> DataFrame:
-    """Store one row per row of ``docs``: row, doc_id, repository, owner and ``spans``."""
-    parts = docs.select(
+    Gives (row, doc_id) for every row of ``docs`` and (row, repository, owner, kind, start, end,
+    secret_length, secret_hash, looks_live) for every match that is long enough.
+    """
+    texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         repository.alias("repository"),
         owner.alias("owner"),
         text_of().alias("text"),
-    ).select("doc_id", "repository", "owner", *[_found(kind).alias(kind.name) for kind in KINDS])
-    parts = stored(parts.withColumn("row", F.monotonically_increasing_id()), "secret-matches")
-    spans = F.concat(*[_spans(n, kind) for n, kind in enumerate(KINDS)])
-    return parts.select("row", "doc_id", "repository", "owner", spans.alias("spans"))
+    )
+    none = F.array().cast("array<struct<kind:int,place:int,gap:int,length:int,secret_length:int,secret_hash:string,looks_live:boolean>>")
+    found = F.concat(*[F.coalesce(_found(n, kind), none) for n, kind in enumerate(KINDS)])
+    parts = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "repository", "owner", found.alias("found"))
+    parts = stored(parts, "secret-matches")
+    matches = parts.select("row", "repository", "owner", F.inline("found"))
+    # Places add up from match to match.
+    upto = Window.partitionBy("row", "kind").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.col("gap") + F.col("length")).over(upto).cast("int")
+    least = F.array(*[F.lit(kind.least) for kind in KINDS])
+    matches = matches.withColumn("end", end).where(F.col("secret_length") >= F.get(least, F.col("kind")))
+    spans = matches.select(
+        "row", "repository", "owner", "kind", (F.col("end") - F.col("length")).alias("start"), "end",
+        "secret_length", "secret_hash", "looks_live",
+    )
+    return parts.select("row", "doc_id"), stored(spans, "secret-spans")
 
 
 def secret_owners(candidates: DataFrame) -> DataFrame:
     """How many repositories and owners carry each candidate value, by its SHA-256 hash."""
-    each = candidates.select(
-        "repository", "owner", F.explode("spans.secret").alias("secret")
-    ).select(F.sha2("secret", 256).alias("secret_hash"), "repository", "owner", looks_live().alias("looks_live"))
-    copies = each.distinct()  # combines a value's copies before they are shuffled
+    # Combines a value's copies before they are shuffled.
+    copies = candidates.select("secret_hash", "looks_live", "repository", "owner").distinct()
     return copies.groupBy("secret_hash", "looks_live").agg(
         F.count_distinct(F.struct("repository")).alias("n_repositories"),
         F.count_distinct(F.struct("owner")).alias("n_owners"),
     )
 
 
-def looks_live() -> Column:
-    """Whether ``secret`` is varied, mixes letters and digits, and names no placeholder."""
-    characters = F.size(F.array_distinct(F.split("secret", "")))
-    return (
-        (characters >= MIN_DISTINCT_CHARS)
-        & F.col("secret").rlike("[0-9]")
-        & F.col("secret").rlike("[A-Za-z]")
-        & ~F.col("secret").rlike(PLACEHOLDER)
-    )
-
-
 def scan_secrets(docs: DataFrame, repository: Column, owner: Column) -> DataFrame:
-    """One row per row of ``docs``: doc_id and ``spans``, an array of (start, kind, end, secret).
+    """One row per row of ``docs``: doc_id and ``spans``, an array of (start, kind, end).
 
     Spans come by start, then by kind: those of the base kinds of ``KINDS``, and
     ``live`` spans over secrets, of any kind, that look random and that at most
-    ``MAX_OWNERS`` owners and ``MAX_REPOSITORIES`` repositories carry. Starts and ends count code points. Null text counts as
-    empty, a null owner or repository as one of its own; repeated rows count
-    once for ownership; an empty table gives no rows; other columns are ignored.
+    ``MAX_OWNERS`` owners and ``MAX_REPOSITORIES`` repositories carry. Starts and ends
+    count code points. Secrets themselves are neither returned nor stored: take them from
+    the text where they have to be shown. Null text counts as empty, a null owner or
+    repository as one of its own; repeated rows count once for ownership; an empty table
+    gives no rows; other columns are ignored.
     """
-    candidates = find_candidates(docs, repository, owner)
+    rows, candidates = find_candidates(docs, repository, owner)
     live = secret_owners(candidates).filter(
         F.col("looks_live")
         & (F.col("n_owners") <= MAX_OWNERS)
         & (F.col("n_repositories") <= MAX_REPOSITORIES)
     )
-    each = candidates.select("row", F.explode("spans").alias("span")).withColumn(
-        "secret_hash", F.sha2("span.secret", 256)
-    )
-    own = F.struct(
-        (F.col("span.end") - F.length("span.secret")).alias("start"),
-        F.lit(len(KINDS)).alias("kind"),
-        F.col("span.end").alias("end"),
-        F.col("span.secret").alias("secret"),
-    )
-    more = (
-        each.join(live, "secret_hash").groupBy("row").agg(F.collect_set(own).alias("live"))
-    )
     base = [n for n, kind in enumerate(KINDS) if kind.base]
+    shown = candidates.where(F.col("kind").isin(base)).select("row", F.struct("start", "kind", "end").alias("span"))
+    more = candidates.join(live.select("secret_hash"), "secret_hash", "left_semi").select(
+        "row",
+        F.struct(
+            (F.col("end") - F.col("secret_length")).alias("start"), F.lit(len(KINDS)).alias("kind"), "end"
+        ).alias("span"),
+    )
+    # Two kinds may find the same live secret.
+    spans = shown.unionByName(more.distinct()).groupBy("row").agg(F.array_sort(F.collect_list("span")).alias("spans"))
     names = F.array(*[F.lit(kind.name) for kind in KINDS], F.lit(LIVE))
-    shown = F.filter("spans", lambda s: s["kind"].isin(base))
-    spans = F.array_sort(F.concat(shown, F.coalesce("live", F.array().cast("array<struct<start:int,kind:int,end:int,secret:string>>"))))
-    return candidates.join(more, "row", "left").select(
-        "doc_id",
-        F.transform(
-            spans,
-            lambda s: F.struct(
-                s["start"].alias("start"), names[s["kind"]].alias("kind"), s["end"].alias("end"), s["secret"].alias("secret")
-            ),
-        ).alias("spans"),
+    named = F.transform(
+        "spans", lambda s: F.struct(s["start"].alias("start"), names[s["kind"]].alias("kind"), s["end"].alias("end"))
     )
+    none = F.array().cast("array<struct<start:int,kind:string,end:int>>")
+    return rows.join(spans, "row", "left").select("doc_id", F.coalesce(named, none).alias("spans"))
