@@ -250,7 +250,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def mixed_documents(docs: DataFrame, n_shards: int = N_SHARDS, **options) -> DataFrame:
-    """The mix as rows with the columns of ``docs``: one partition for each shard, in random order.
+    """The mix as rows with the columns of ``docs``, shard after shard, each in random order.
+
+    A shard lies in consecutive partitions, as many as it takes to reach
+    ``spark.sql.shuffle.partitions`` in all; each holds a range of its turns.
 
     A document taken twice gives two rows, one not taken none. Only a document
     longer than a block can be cut, where the words drawn from its source begin
@@ -262,5 +265,10 @@ def mixed_documents(docs: DataFrame, n_shards: int = N_SHARDS, **options) -> Dat
     kind = rows.schema["doc"].dataType.simpleString()
     cut = rows.mapInArrow(_cut, f"doc {kind}, part string, shard int, turn long")
     columns = [F.col("part").alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns]
-    dealt = cut.select(F.struct(*columns).alias("doc"), "shard", "turn").repartitionById(n_shards, F.col("shard"))
+    each = -(-int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // n_shards)
+    # Turns are spread evenly over 32 bits.
+    range_of_turns = F.shiftright(F.col("turn") * each, 32).cast("int")
+    dealt = cut.select(F.struct(*columns).alias("doc"), "shard", "turn").repartitionById(
+        n_shards * each, F.col("shard") * each + range_of_turns
+    )
     return dealt.sortWithinPartitions("turn").select("doc.*")

@@ -76,7 +76,10 @@ def test_mix_is_dealt_to_shards_and_shuffled(spark):
     want = defaultdict(list)
     for span, doc_id in sorted(spans, key=lambda s: s[0]["turn"]):
         want[span["shard"]].append(doc_id)
-    shards = mixed_documents(docs, **options).select("doc_id", "source").rdd.glom().collect()
+    # With 8 shuffle partitions, each of the 5 shards lies in two that follow each other.
+    parts = mixed_documents(docs, **options).select("doc_id", "source").rdd.glom().collect()
+    assert len(parts) == 10 and all(parts)
+    shards = [first + second for first, second in zip(parts[::2], parts[1::2], strict=True)]
     assert [[r["doc_id"] for r in shard] for shard in shards] == [want[n] for n in range(5)]
     for shard in shards:
         changes = sum(a["source"] != b["source"] for a, b in zip(shard, shard[1:], strict=False))
