@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from squall import schemas
 from squall.plans import loads
 from squall.queries import inputs
+from squall.queries.layers import LATEST_GOLD_SQL
 from squall.session import run_dir, table_dir
 from squall.sources import staged
 from squall.sources.tables import materialize_layer
@@ -57,3 +58,19 @@ def merge_revised_events(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.table(spark, data_dir, "landing_files"),
         run_dir(spark, "merge_revised_events"),
     )
+
+
+def withdraw_file(
+    spark: SparkSession, data_dir: str, file: str = "StormEvents_details-ftp_v1.0_d2025_c20251218.csv"
+) -> DataFrame:
+    """Gold after a faulty source file is taken back out: its events fall back to earlier versions."""
+    store = loads.EventStore(spark, run_dir(spark, "withdraw_file"))
+    store.create(inputs.raw(spark, data_dir))
+    store.replace_file(file)
+    return store.gold()
+
+
+WITHDRAW_FILE_SQL = LATEST_GOLD_SQL.replace(
+    "FROM storm_details WHERE",
+    "FROM storm_details WHERE source_file <> 'StormEvents_details-ftp_v1.0_d2025_c20251218.csv' AND",
+)

@@ -102,6 +102,13 @@ def _struct(spec: str) -> T.StructType:
 
 RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in RAW_COLUMNS])
 
+
+def with_source_file(columns: list[str] | T.StructType) -> T.StructType:
+    """A schema, or text columns, and the name of the file that rows come from."""
+    fields = columns.fields if isinstance(columns, T.StructType) else [T.StructField(c, T.StringType()) for c in columns]
+    return T.StructType([*fields, T.StructField("source_file", T.StringType())])
+
+
 LANDED_SCHEMA = T.StructType(
     RAW_SCHEMA.fields
     + [T.StructField("source_year", T.IntegerType()), T.StructField("source_stamp", T.StringType())]

@@ -98,12 +98,15 @@ def _slot_of(bucket: str, slots: dict[int, int]) -> Column:
 def write_buckets(df: DataFrame, path: str, touched: list[int]) -> None:
     """Replace the ``touched`` buckets of the table at ``path`` by the rows of ``df``.
 
-    ``df`` has a column ``bucket`` and rows in each of them. Other buckets stay as they
-    are. Like a layer, every bucket has two slots, so ``df`` may read the table itself.
+    ``df`` has a column ``bucket``. Other buckets stay as they are. Like a layer, every
+    bucket has two slots, so ``df`` may read the table itself. Each touched bucket also gets
+    a row that isn't ``present``, so that one which loses all its rows is replaced too.
     """
     current = current_slots(df.sparkSession, path)
     slots = {bucket: 1 - current.get(bucket, 1) for bucket in touched}
-    rows = df.repartition("bucket").withColumn("slot", _slot_of("bucket", slots))
+    marks = df.sparkSession.createDataFrame([(bucket, False) for bucket in touched], "bucket int, present boolean")
+    rows = df.withColumn("present", F.lit(True)).unionByName(marks, allowMissingColumns=True)
+    rows = rows.repartition("bucket").withColumn("slot", _slot_of("bucket", slots))
     write_table(rows, f"{path}/rows", ["bucket", "slot"], replace_partitions=True)
     _make_current(df.sparkSession, path, slots)
 
@@ -113,6 +116,7 @@ def read_buckets(spark: SparkSession, path: str, schema: T.StructType, only: lis
     slots = {b: slot for b, slot in current_slots(spark, path).items() if only is None or b in only}
     if not slots:
         return spark.createDataFrame([], schema)
-    placed = T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType()), T.StructField("slot", T.IntegerType())])
-    rows = read_table(spark, f"{path}/rows", placed)
+    added = {"present": T.BooleanType(), "bucket": T.IntegerType(), "slot": T.IntegerType()}
+    placed = T.StructType([*schema.fields, *[T.StructField(name, kind) for name, kind in added.items()]])
+    rows = read_table(spark, f"{path}/rows", placed).where("present")
     return rows.where(F.col("slot") == _slot_of("bucket", slots)).select(*schema.names)

@@ -6,10 +6,10 @@ import os
 
 import pytest
 
-from squall.queries import checks, layers, profile, reports
+from squall.queries import checks, layers, loads, oversight, profile, reports
 from tests import compare
 
-MODULES = [layers, reports, profile, checks]
+MODULES = [layers, reports, profile, checks, loads, oversight]
 CASES = [
     (m, name[: -len("_SQL")].lower())
     for m in MODULES
