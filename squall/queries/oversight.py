@@ -49,13 +49,13 @@ OFFICE_PEAK_LOAD_SQL = f"""WITH newest AS ({DEDUP_EVENTS_SQL}),
 zoned AS (SELECT *, TRY_CAST(NULLIF(regexp_extract(cz_timezone, '([+-]?[0-9]+)$', 1), '') AS INTEGER) AS off FROM newest),
 times AS (SELECT wfo, begin_date_time - off * INTERVAL 1 HOUR AS b, end_date_time - off * INTERVAL 1 HOUR AS e FROM zoned
           WHERE end_date_time >= begin_date_time AND off IS NOT NULL),
-loads AS (SELECT x.wfo, x.b AS at, count(*) AS n FROM (SELECT DISTINCT wfo, b FROM times) x
+loads AS (SELECT x.wfo, x.b AS instant, count(*) AS n FROM (SELECT DISTINCT wfo, b FROM times) x
           JOIN times y ON x.wfo IS NOT DISTINCT FROM y.wfo AND y.b <= x.b AND y.e >= x.b GROUP BY ALL),
-reach AS (SELECT *, max(e) OVER (PARTITION BY wfo ORDER BY b, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS until
+reach AS (SELECT *, max(e) OVER (PARTITION BY wfo ORDER BY b, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered
           FROM times),
 busy AS (SELECT wfo, count(*) AS event_count,
-           sum(greatest(epoch(e) - epoch(greatest(b, coalesce(until, b))), 0))::BIGINT AS busy_seconds
+           sum(greatest(epoch(e) - epoch(greatest(b, coalesce(covered, b))), 0))::BIGINT AS busy_seconds
          FROM reach GROUP BY wfo),
-peaks AS (SELECT wfo, max(n) AS peak_events, arg_min(at, (-n, at)) AS peak_begin_utc FROM loads GROUP BY wfo)
+peaks AS (SELECT wfo, max(n) AS peak_events, arg_min(instant, (-n, instant)) AS peak_begin_utc FROM loads GROUP BY wfo)
 SELECT busy.wfo, event_count, peak_events, peak_begin_utc, busy_seconds
 FROM busy JOIN peaks ON busy.wfo IS NOT DISTINCT FROM peaks.wfo"""
