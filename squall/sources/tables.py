@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+# The log of a table that is rebuilt: which slot of a bucket each rebuild made current.
+LOG_SCHEMA = T.StructType([
+    T.StructField("bucket", T.IntegerType()), T.StructField("slot", T.IntegerType()), T.StructField("entry", T.LongType()),
+])
+
 
 def write_table(
     df: DataFrame,
@@ -63,25 +68,37 @@ def materialize_layer(df: DataFrame, path: str, partition_by: list[str] | None =
     whoever reads the table across two rebuilds has to open it again.
     """
     spark = df.sparkSession
-    slot = 1 - current_slots(spark, path).get(0, 1)
-    stored = store(df, f"{path}/slot={slot}", partition_by)
-    _make_current(spark, path, {0: slot})
+    log = _log(spark, path)
+    slots = _turn_over(log, [0])
+    stored = store(df, f"{path}/slot={slots[0]}", partition_by)
+    _make_current(spark, path, log, slots)
     return stored
 
 
+def _log(spark: SparkSession, path: str) -> dict[int, tuple[int, int]]:
+    """The newest (entry, slot) of each bucket in the log of the table at ``path``."""
+    try:
+        log = read_table(spark, f"{path}/_log", LOG_SCHEMA)
+    except AnalysisException:  # no log yet
+        return {}
+    newest = log.groupBy("bucket").agg(F.max(F.struct("entry", "slot")).alias("newest"))
+    return {bucket: tuple(entry_and_slot) for bucket, entry_and_slot in newest.collect()}
+
+
 def current_slots(spark: SparkSession, path: str) -> dict[int, int]:
     """The current slot of each bucket of the table at ``path``; a layer has the one bucket 0."""
-    log = f"{path}/_log"
-    if not table_exists(spark, log):
-        return {}
-    return dict(read_table(spark, log).groupBy("bucket").agg(F.max_by("slot", "entry")).collect())
+    return {bucket: slot for bucket, (_, slot) in _log(spark, path).items()}
+
+
+def _turn_over(log: dict[int, tuple[int, int]], buckets: list[int]) -> dict[int, int]:
+    """For each of ``buckets`` the slot that isn't current."""
+    return {bucket: 1 - log[bucket][1] if bucket in log else 0 for bucket in buckets}
 
 
-def _make_current(spark: SparkSession, path: str, slots: dict[int, int]) -> None:
-    log = f"{path}/_log"
-    entry = read_table(spark, log).agg(F.max("entry")).first()[0] + 1 if table_exists(spark, log) else 0
-    rows = [(bucket, slot, entry) for bucket, slot in slots.items()]
-    write_table(spark.createDataFrame(rows, "bucket int, slot int, entry bigint").coalesce(1), log, mode="append")
+def _make_current(spark: SparkSession, path: str, log: dict[int, tuple[int, int]], slots: dict[int, int]) -> None:
+    entry = max((entry for entry, _ in log.values()), default=-1) + 1
+    rows = spark.createDataFrame([(bucket, slot, entry) for bucket, slot in slots.items()], LOG_SCHEMA)
+    write_table(rows.coalesce(1), f"{path}/_log", mode="append")
 
 
 def bucket_of(key: str, buckets: int) -> Column:
@@ -102,13 +119,13 @@ def write_buckets(df: DataFrame, path: str, touched: list[int]) -> None:
     bucket has two slots, so ``df`` may read the table itself. Each touched bucket also gets
     a row that isn't ``present``, so that one which loses all its rows is replaced too.
     """
-    current = current_slots(df.sparkSession, path)
-    slots = {bucket: 1 - current.get(bucket, 1) for bucket in touched}
+    log = _log(df.sparkSession, path)
+    slots = _turn_over(log, touched)
     marks = df.sparkSession.createDataFrame([(bucket, False) for bucket in touched], "bucket int, present boolean")
     rows = df.withColumn("present", F.lit(True)).unionByName(marks, allowMissingColumns=True)
     rows = rows.repartition("bucket").withColumn("slot", _slot_of("bucket", slots))
     write_table(rows, f"{path}/rows", ["bucket", "slot"], replace_partitions=True)
-    _make_current(df.sparkSession, path, slots)
+    _make_current(df.sparkSession, path, log, slots)
 
 
 def read_buckets(spark: SparkSession, path: str, schema: T.StructType, only: list[int] | None = None) -> DataFrame:
