@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from squall.operators import clean
 from squall.operators import oversight as ops
+from squall.operators import systems
 from squall.plans.layers import build_gold, silver_of
 from squall.queries import inputs
 from squall.queries.layers import DEDUP_EVENTS_SQL
@@ -23,6 +24,11 @@ def office_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.office_peak_load(clean.dedup_events(silver_of(inputs.raw(spark, data_dir))))
 
 
+def storm_systems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each storm cost across counties, states and offices, with events joined into storm systems."""
+    return systems.storm_systems(clean.dedup_events(silver_of(inputs.raw(spark, data_dir))))
+
+
 def restatement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published figures that change once the staged files are loaded, by state and year."""
     silver = silver_of(inputs.raw(spark, data_dir))
