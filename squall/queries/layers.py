@@ -17,6 +17,7 @@ from squall.operators import reports as report_ops
 from squall.plans.layers import build_gold as gold_rows
 from squall.plans.layers import build_silver as silver_rows
 from squall.plans.layers import silver_of
+from squall.plans.star import build_star_schema as star_schema
 from squall.queries import inputs
 from squall.queries.reference_sql import (
     GOLD_ALL_CTE, SILVER_CTE, STATE_FILTER_CONDITION, WITH_GOLD, gold_select, silver_select, sql_list,
@@ -76,6 +77,13 @@ def latest_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold_rows(clean.dedup_events(silver_of(inputs.raw(spark, data_dir))))
 
 
+def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of the star schema, written with its lookups of states, event types and dates."""
+    silver = clean.dedup_events(silver_of(inputs.raw(spark, data_dir)))
+    lookups = [inputs.table(spark, data_dir, name) for name in ("dim_state", "dim_event_type")]
+    return star_schema(silver, *lookups, table_dir(spark, "star_schema", data_dir))["events"]
+
+
 def exclude_test_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold without the rows flagged as test or placeholder events."""
     return clean.exclude_test_events(inputs.gold(spark, data_dir))
@@ -181,6 +189,18 @@ latest AS (
     FROM silver_v) WHERE rn = 1)
 SELECT {gold_select()} FROM latest WHERE {STATE_FILTER_CONDITION}
 """
+BUILD_STAR_SCHEMA_SQL = f"""
+WITH newest AS ({DEDUP_EVENTS_SQL}),
+named AS (
+  SELECT * REPLACE (
+    COALESCE((SELECT max(state) FROM dim_state d WHERE d.state = n.state),
+             (SELECT min(state) FROM dim_state d WHERE upper(trim(d.state)) = upper(trim(n.state))), state) AS state,
+    COALESCE((SELECT max(event_type) FROM dim_event_type d WHERE d.event_type = n.event_type),
+             (SELECT min(event_type) FROM dim_event_type d WHERE upper(trim(d.event_type)) = upper(trim(n.event_type))),
+             event_type) AS event_type)
+  FROM newest n),
+gold AS (SELECT {gold_select()} FROM named WHERE {STATE_FILTER_CONDITION})
+SELECT *, CAST(begin_datetime AS DATE) AS begin_date FROM gold"""
 EXCLUDE_TEST_EVENTS_SQL = WITH_GOLD + "SELECT * FROM gold WHERE is_test_event = false"
 SLICE_EVENTS_SQL = WITH_GOLD + """SELECT * FROM gold
 WHERE year IN (2024, 2025) AND state IN ('TEXAS', 'OKLAHOMA')

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from squall.operators import clean
 from squall.operators import oversight as ops
-from squall.operators import systems
+from squall.operators import narratives, systems
 from squall.plans.layers import build_gold, silver_of
 from squall.queries import inputs
-from squall.queries.layers import DEDUP_EVENTS_SQL
+from squall.queries.layers import DEDUP_EVENTS_SQL, flag_template_narratives
 from squall.sources.staged import land_staged_files
 
 
@@ -29,6 +29,11 @@ def storm_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     return systems.storm_systems(clean.dedup_events(silver_of(inputs.raw(spark, data_dir))))
 
 
+def narrative_keywords(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The words that set each event type's narratives apart, repeated boilerplate left out."""
+    return narratives.narrative_keywords(flag_template_narratives(spark, data_dir).where("NOT is_template_narrative"), k)
+
+
 def restatement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published figures that change once the staged files are loaded, by state and year."""
     silver = silver_of(inputs.raw(spark, data_dir))
@@ -65,3 +70,17 @@ busy AS (SELECT wfo, count(*) AS event_count,
 peaks AS (SELECT wfo, max(n) AS peak_events, arg_min(instant, (-n, instant)) AS peak_begin_utc FROM loads GROUP BY wfo)
 SELECT busy.wfo, event_count, peak_events, peak_begin_utc, busy_seconds
 FROM busy JOIN peaks ON busy.wfo IS NOT DISTINCT FROM peaks.wfo"""
+NARRATIVE_KEYWORDS_SQL = """WITH texts AS (
+  SELECT row_number() OVER () AS id, EVENT_TYPE AS event_type, EVENT_NARRATIVE AS text FROM storm_details
+  WHERE EVENT_TYPE IS NOT NULL AND EVENT_NARRATIVE IN
+    (SELECT EVENT_NARRATIVE FROM storm_details GROUP BY 1 HAVING count(*) < 10)),
+types AS (SELECT event_type, count(*) AS n, (SELECT count(*) FROM texts) - count(*) AS others FROM texts GROUP BY 1),
+words AS (SELECT DISTINCT id, event_type, lower(unnest(regexp_extract_all(text, '\\p{L}+'))) AS word FROM texts),
+counts AS (SELECT event_type, word, count(*) AS c FROM words GROUP BY ALL),
+totals AS (SELECT word, sum(c)::BIGINT AS total FROM counts GROUP BY 1),
+ranked AS (
+  SELECT event_type, word, c / n AS type_share, COALESCE((total - c) / NULLIF(others, 0), 0) AS other_share,
+    row_number() OVER (PARTITION BY event_type ORDER BY
+      CASE WHEN others = 0 THEN c ELSE c::HUGEINT * others - (total - c)::HUGEINT * n END DESC, word) AS rank
+  FROM counts JOIN totals USING (word) JOIN types USING (event_type))
+SELECT event_type, CAST(rank AS INTEGER) AS rank, word, type_share, other_share FROM ranked WHERE rank <= 20"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,7 +60,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def materialize_layer(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def materialize_layer(
+    df: DataFrame,
+    path: str,
+    partition_by: list[str] | None = None,
+    check: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
     """Rebuild the table at ``path`` from ``df`` and return it.
 
     The table has two slots. A rebuild writes the one that isn't current and then makes
@@ -66,11 +73,16 @@ def materialize_layer(df: DataFrame, path: str, partition_by: list[str] | None =
     or the new ones, never half a table; a stopped rebuild changes nothing; and no more than
     two copies are kept. ``df`` may read the table itself. One rebuild runs at a time, and
     whoever reads the table across two rebuilds has to open it again.
+
+    ``check`` is given the new rows as stored, before readers see them. If it raises an
+    error, the table stays as it was.
     """
     spark = df.sparkSession
     log = _log(spark, path)
     slots = _turn_over(log, [0])
     stored = store(df, f"{path}/slot={slots[0]}", partition_by)
+    if check is not None:
+        check(stored)
     _make_current(spark, path, log, slots)
     return stored
 
