@@ -14,11 +14,11 @@ from itertools import accumulate, combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squall.llm.common import stored, text_of
-from squall.llm.components import connected_components
+from squall.operators.components import connected_components
 
 BLOCK_BITS = (11, 11, 11, 11, 10, 10)
 HASH_SEED = 42
@@ -133,7 +133,8 @@ def close_links(prints: DataFrame, max_bits: int = 3, run_limit: int = RUN_LIMIT
     """Edges (a, b) that connect all distinct fingerprints at ``max_bits`` or fewer differing bits.
 
     A key that more than ``run_limit`` fingerprints share is cut into parts,
-    and each pair of parts is compared by its own task.
+    and each pair of parts is compared by its own task. Keys are counted before
+    fingerprints are brought together, so no task gathers a whole crowded key.
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("three shared blocks find pairs of at most 3 differing bits")
@@ -141,13 +142,11 @@ def close_links(prints: DataFrame, max_bits: int = 3, run_limit: int = RUN_LIMIT
         F.xxhash64(F.lit(n), F.col("fingerprint").bitwiseAND(F.lit(mask)))
         for n, mask in enumerate(block_masks())
     ]
-    keyed = (
-        prints.select("fingerprint", F.explode(F.array(*keys)).alias("key"))
-        .withColumn("run", F.count("*").over(Window.partitionBy("key")))
-        .filter("run > 1")
-    )
+    keyed = prints.select("fingerprint", F.explode(F.array(*keys)).alias("key"))
+    shared = keyed.groupBy("key").agg(F.count("*").alias("run")).filter("run > 1")
+    keyed = keyed.join(shared, "key")
     links = _linked(max_bits)
-    usual = keyed.filter(F.col("run") <= run_limit).select("key", "fingerprint")
+    usual = keyed.filter(F.col("run") <= run_limit).select("key", "fingerprint").repartition("key")
     parts = F.ceil(F.col("run") / F.lit(run_limit))
     part = F.pmod(F.xxhash64("fingerprint"), parts)
     crowded = (
