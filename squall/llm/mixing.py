@@ -163,25 +163,14 @@ def _draw(quotas: list[SourceQuota], ends: np.ndarray, block_words: int, seed: i
     return run
 
 
-def mix_sources(
+def _placed(
     docs: DataFrame,
     carry: list[str] | None = None,
     n_shards: int = N_SHARDS,
     block_words: int = BLOCK_WORDS,
     seed: int = 7,
-) -> DataFrame:
-    """One row per row of ``docs``: the struct ``doc`` of its ``carry`` columns, and its draws.
-
-    ``size`` is the text's number of words, ``source_size`` and ``target`` are
-    those of its source, ``taken`` the words the mix takes, repeats counted, and
-    ``spans`` the drawn runs of words: pass over the source, output shard,
-    random turn within the shard, first word and number of words. A document of
-    up to ``block_words`` words is taken whole or not at all, so a source misses its
-    target by less than a block. Null text has no words; null is a source of its own
-    and sorts last. The same rows give the same mix in any order; rows equal in
-    doc_id and text may swap their draws. An empty table gives no rows. The
-    table of sources, one row each, is held by the driver.
-    """
+) -> tuple[DataFrame, Callable]:
+    """Every document's place in the ring of its source, and the function that draws from them."""
     size = F.regexp_count(text_of(), F.lit(WORD)).cast("long")
     sources = (
         docs.select("source", size.alias("size")).groupBy("source").agg(F.sum("size").alias("size"))
@@ -211,8 +200,26 @@ def mix_sources(
     placed = running_total(rows, "source_no", "size", ["row_id", "text_hash"]).select(
         "doc", "source_no", "before", "size", "source_size", "target"
     )
+    return placed, _draw(quotas, ends, block_words, seed)
+
+
+def mix_sources(docs: DataFrame, carry: list[str] | None = None, **options) -> DataFrame:
+    """One row per row of ``docs``: the struct ``doc`` of its ``carry`` columns, and its draws.
+
+    ``size`` is the text's number of words, ``source_size`` and ``target`` are
+    those of its source, ``taken`` the words the mix takes, repeats counted, and
+    ``spans`` the drawn runs of words: pass over the source, output shard,
+    random turn within the shard, first word and number of words. A document of
+    up to ``block_words`` words is taken whole or not at all, so a source misses its
+    target by less than a block. Null text has no words; null is a source of its own
+    and sorts last. The same rows give the same mix in any order; rows equal in
+    doc_id and text may swap their draws. An empty table gives no rows. The
+    table of sources, one row each, is held by the driver. ``options`` are
+    ``n_shards``, ``block_words`` and ``seed``.
+    """
+    placed, draw = _placed(docs, carry, **options)
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in placed.schema)
-    return placed.mapInArrow(_draw(quotas, ends, block_words, seed), f"{kinds}, {SPANS}")
+    return placed.mapInArrow(draw, f"{kinds}, {SPANS}")
 
 
 def _runs(text: str, size: int, spans: list[dict]) -> list[tuple[str, int, int]]:
@@ -258,12 +265,12 @@ def mixed_documents(docs: DataFrame, n_shards: int = N_SHARDS, **options) -> Dat
     A document taken twice gives two rows, one not taken none. Only a document
     longer than a block can be cut, where the words drawn from its source begin
     or end; each part stays in the shard in which it begins. Texts without words
-    are never drawn. ``options`` are those of ``mix_sources``.
+    are never drawn. ``options`` are those of ``mix_sources``. Texts are drawn and cut
+    in one pass through Python, so a task holds one Python process and not two.
     """
-    mixed = mix_sources(docs, n_shards=n_shards, **options).filter("taken > 0")
-    rows = mixed.select("doc", "size", "spans")
-    kind = rows.schema["doc"].dataType.simpleString()
-    cut = rows.mapInArrow(_cut, f"doc {kind}, part string, shard int, turn long")
+    placed, draw = _placed(docs, n_shards=n_shards, **options)
+    kind = placed.schema["doc"].dataType.simpleString()
+    cut = placed.mapInArrow(lambda batches: _cut(draw(batches)), f"doc {kind}, part string, shard int, turn long")
     columns = [F.col("part").alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns]
     each = -(-int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // n_shards)
     # Turns are spread evenly over 32 bits.

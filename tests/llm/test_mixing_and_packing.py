@@ -169,3 +169,9 @@ def test_shards_of_odd_rows(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert all(len(s) == 1 for s in shard_of.values())
     assert shard_by_bytes(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_texts_pass_through_python_once(spark):
+    docs = spark.createDataFrame(odd_rows(), SCHEMA)
+    plan = mixed_documents(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
