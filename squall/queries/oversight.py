@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from squall import schemas
 from squall.operators import clean
 from squall.operators import oversight as ops
 from squall.operators import narratives, systems
@@ -26,7 +27,8 @@ def office_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def storm_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each storm cost across counties, states and offices, with events joined into storm systems."""
-    return systems.storm_systems(clean.dedup_events(silver_of(inputs.raw(spark, data_dir))))
+    silver = silver_of(inputs.raw(spark, data_dir)).drop(*schemas.NARRATIVE_COLUMNS)
+    return systems.storm_systems(clean.dedup_events(silver))
 
 
 def narrative_keywords(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from squall import schemas
-from squall.operators.systems import storm_systems
+from squall.operators.systems import _looks, storm_systems
 from squall.queries import layers, oversight
 from tests import compare
 
@@ -122,3 +122,10 @@ def test_every_event_is_in_one_system(spark, data_root):
     found = compare.rows_of_spark(oversight.storm_systems(spark, folder))
     assert set(found) == {tuple(compare._norm(v) for v in row) for row in _expected(events)}
     assert sum(row[1] for row in found) == len(events)
+
+
+def test_a_place_looks_into_few_tiles(spark):
+    places = spark.range(2000).selectExpr(
+        "id AS cell", "id AS slot", "25 + id * 0.0123 AS lat", "-120 + id * 0.0271 AS lon", "0L AS last"
+    )
+    assert _looks(places, 0.9).count() < 8 * 2000
