@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from squall import schemas
-from squall.operators import oversight
+from squall.operators import clean, oversight
 from squall.plans.loads import EventStore
 from tests import compare
 
@@ -86,3 +86,11 @@ def test_event_store_replaces_and_withdraws_files(spark, scratch):
     store.replace_file("unknown.csv")
     store.replace_file(faulty, raw.where(F.col("source_file") == faulty))
     assert compare.rows_of_spark(store.gold()) == start and store.silver().count() == 4
+
+
+def test_event_store_finds_newest_versions_without_narratives(spark, data_root, scratch, monkeypatch):
+    seen, dedup = [], clean.dedup_events
+    monkeypatch.setattr(clean, "dedup_events", lambda rows: seen.append(rows.columns) or dedup(rows))
+    raw = spark.read.parquet(f"{data_root}/sf0.001/storm_details.parquet")
+    EventStore(spark, f"{scratch}/events", buckets=2).create(raw)
+    assert len(seen) == 1 and not set(schemas.NARRATIVE_COLUMNS) & set(seen[0])
