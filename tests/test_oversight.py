@@ -88,9 +88,12 @@ def test_event_store_replaces_and_withdraws_files(spark, scratch):
     assert compare.rows_of_spark(store.gold()) == start and store.silver().count() == 4
 
 
-def test_event_store_finds_newest_versions_without_narratives(spark, data_root, scratch, monkeypatch):
+def test_event_store_finds_newest_versions_without_narratives(spark, scratch, monkeypatch):
     seen, dedup = [], clean.dedup_events
     monkeypatch.setattr(clean, "dedup_events", lambda rows: seen.append(rows.columns) or dedup(rows))
-    raw = spark.read.parquet(f"{data_root}/sf0.001/storm_details.parquet")
+    raw = spark.range(3).select(
+        *[F.col("id").cast("string").alias(c) for c in schemas.SOURCE_COLUMNS],
+        F.lit("x_d2024_c20240101.csv").alias("source_file"),
+    )
     EventStore(spark, f"{scratch}/events", buckets=2).create(raw)
     assert len(seen) == 1 and not set(schemas.NARRATIVE_COLUMNS) & set(seen[0])
