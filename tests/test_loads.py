@@ -3,6 +3,7 @@ change nothing, merges are idempotent and a restarted stream neither loses
 nor repeats a file."""
 
 import datetime as dt
+import hashlib
 import os
 
 import pytest
@@ -206,3 +207,28 @@ def test_csv_folder_reports_loaded_and_rejected_records(spark, scratch):
     report = spark.read.parquet(f"{scratch}/tables/load_report")
     assert set(map(tuple, report.collect())) == {
         ("f_d2024_c20250101.csv", 1, 1), ("f_d2025_c20260101.csv", 0, 0), (None, 1, 1)}
+
+
+def test_one_large_csv_file_is_parsed_and_stored_by_many_tasks(spark, scratch):
+    # Values made up for the test: digests, since they don't compress well.
+    os.makedirs(f"{scratch}/stage")
+    with open(f"{scratch}/stage/f_d2024_c20250101.csv", "w") as f:
+        f.write(",".join(schemas.SOURCE_COLUMNS) + "\n")
+        f.writelines(f"{i},{hashlib.sha512(str(i).encode()).hexdigest()}{',' * 49}\n" for i in range(4000))
+    # Settings under which 500 KB are a large file.
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    }
+    old = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        rows = loads.load_csv_folder(spark, f"{scratch}/stage", f"{scratch}/tables")
+    finally:
+        for key, value in old.items():
+            spark.conf.set(key, value)
+    assert sorted(int(r["EVENT_ID"]) for r in rows.select("EVENT_ID").collect()) == list(range(4000))
+    sizes = [n for _, n in rows.groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) > 3 and max(sizes) < 2000
